@@ -1,0 +1,3 @@
+"""SQL statements of what some jobs compute, for cross-checking them on another engine."""
+
+ORACLES: dict[str, str] = {}
