@@ -40,10 +40,10 @@ def year_values(c: Column) -> Column:
         start = F.regexp_extract(tok, r"^([0-9]+)-([0-9]+)$", 1)
         end = F.regexp_extract(tok, r"^([0-9]+)-([0-9]+)$", 2)
         is_range = tok.rlike(r"^[0-9]+-[0-9]+$")
-        s, e = start.cast("int"), end.cast("int")
+        s, e = start.try_cast("int"), end.try_cast("int")
         return (
             F.when(is_range & (e >= s), F.sequence(s, e))
-            .when(tok.rlike(r"^[0-9]+$"), F.array(tok.cast("int")))
+            .when(tok.rlike(r"^[0-9]+$") & tok.try_cast("int").isNotNull(), F.array(tok.try_cast("int")))
             .otherwise(F.array().cast("array<int>"))
         )
 
