@@ -15,6 +15,7 @@ Fitted models and their settings are saved under the given folder.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -38,7 +39,7 @@ DEMAND_FEATURES = [
 ]
 RISK_FEATURES = ["turnover", "three_m_turnover", "days_of_inventory_outstanding", "sales_trend"]
 
-DEMAND_PARAMS = {"family": "tweedie", "variancePower": 1.88, "linkPower": 0.0, "maxIter": 100, "regParam": 0.01}
+DEMAND_PARAMS = {"family": "tweedie", "variancePower": 1.88, "linkPower": 0.0, "maxIter": 50, "regParam": 0.01}
 RISK_PARAMS = {"maxIter": 40, "maxDepth": 4, "stepSize": 0.1, "seed": 42, "minInstancesPerNode": 5}
 
 
@@ -230,11 +231,13 @@ def train_obsolescence_model(features: DataFrame, path: str, folds: int = 3) ->
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="_risk_features", handleInvalid="keep")
     train = assembler.transform(rows.filter(F.col("split") == "train"))
 
-    # Out-of-fold probabilities on the training rows, for fitting the calibrators.
-    oof_parts = []
-    for f in range(folds):
-        model = _gbt().fit(train.filter(F.col("_fold") != f))
-        oof_parts.append(model.transform(train.filter(F.col("_fold") == f)))
+    # Out-of-fold probabilities on the training rows (for fitting the calibrators) and the final
+    # classifier; the fits are independent, so they run as concurrent Spark jobs.
+    subsets = [train.filter(F.col("_fold") != f) for f in range(folds)] + [train]
+    with ThreadPoolExecutor(max_workers=len(subsets)) as pool:
+        fitted = list(pool.map(lambda d: _gbt().fit(d), subsets))
+    classifier = fitted[-1]
+    oof_parts = [fitted[f].transform(train.filter(F.col("_fold") == f)) for f in range(folds)]
     oof = oof_parts[0]
     for part in oof_parts[1:]:
         oof = oof.unionByName(part)
@@ -244,7 +247,6 @@ def train_obsolescence_model(features: DataFrame, path: str, folds: int = 3) ->
         oof.withColumn("label", F.col("label").cast("double")))
     sigmoid = LogisticRegression(featuresCol="_logit_vec", labelCol="label", probabilityCol="_lr_probability",
                                  rawPredictionCol="_lr_raw", predictionCol="_lr_prediction").fit(_logit_vector(oof))
-    classifier = _gbt().fit(train)
 
     base = RiskModel(path, classifier, "none", None, {}, [], None)
     validation = materialize(base.raw_probability(rows.filter(F.col("split") == "validation")),

@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from stockline.plans import catalog_jobs
+from stockline.plans import catalog_sql as csql
 from stockline.plans import inventory_jobs as jobs
 from stockline.plans import inventory_sql as sql
 
@@ -36,6 +38,25 @@ CASES = {
 }
 
 
+CATALOG_CASES = {
+    "bulk_upload_star": csql.BULK_UPLOAD_STAR_SQL,
+    "part_fitment_lists": csql.PART_FITMENT_LISTS_SQL,
+    "model_fit_price_cut": csql.MODEL_FIT_PRICE_CUT_SQL,
+    "two_make_clearance": csql.TWO_MAKE_CLEARANCE_SQL,
+    "exact_three_models": csql.EXACT_THREE_MODELS_SQL,
+    "every_year_markdown": csql.EVERY_YEAR_MARKDOWN_SQL,
+    "full_coverage_popularity": csql.FULL_COVERAGE_POPULARITY_SQL,
+    "category_mean_outliers": csql.CATEGORY_MEAN_OUTLIERS_SQL,
+    "domestic_foreign_fit": csql.DOMESTIC_FOREIGN_FIT_SQL,
+    "prime_price_sensor_parts": csql.PRIME_PRICE_SENSOR_PARTS_SQL,
+    "multi_fit_price_gap": csql.MULTI_FIT_PRICE_GAP_SQL,
+    "top_expensive_per_make": csql.TOP_EXPENSIVE_PER_MAKE_SQL,
+    "top_model_parts_per_make": csql.TOP_MODEL_PARTS_PER_MAKE_SQL,
+    "markdown_bold_strip": csql.MARKDOWN_BOLD_STRIP_SQL,
+    "catalog_url_parse": csql.CATALOG_URL_PARSE_SQL,
+}
+
+
 def _duck(folder):
     con = duckdb.connect()
     for f in glob.glob(os.path.join(folder, "*.parquet")):
@@ -66,3 +87,12 @@ def test_job_matches_sql(spark, data_dir, folder, name):
     expected = _duck(tables).execute(CASES[name]).df()
     got = getattr(jobs, name)(spark, tables).toPandas()
     _same(expected, got)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CATALOG_CASES))
+def test_catalog_job_matches_sql(spark, data_dir, folder, name):
+    tables = os.path.join(data_dir, folder)
+    expected = _duck(tables).execute(CATALOG_CASES[name]).df()
+    got = getattr(catalog_jobs, name)(spark, tables).toPandas()
+    _same(expected, got)
