@@ -280,7 +280,184 @@ SELECT dealer_id, part_number,
 FROM d
 """
 
+
+_ALL_MONTH_END = {c: (2025 if c in LAST_YEAR_COLS else 2026, (LAST_YEAR_COLS + THIS_YEAR_COLS).index(c) % 12 + 1)
+                  for c in SALES_COLS}
+
+
+def _month_end(c: str) -> str:
+    y, m = _ALL_MONTH_END[c]
+    return f"last_day(make_date({y}, {m}, 1))"
+
+
+_SCAN = [c for pair in zip(THIS_YEAR_COLS, LAST_YEAR_COLS) for c in pair]
+
+LAST_SOLD_DATES_SQL = f"""
+WITH c AS ({CLEANED_SQL})
+SELECT dealer_id, part_number,
+       coalesce({", ".join(f"CASE WHEN {col} > 0 THEN {_month_end(col)} END" for col in _SCAN)}) AS last_sold_date,
+       coalesce({", ".join(f"CASE WHEN {col} > 0 THEN {_month_end(col)} END" for col in reversed(_ACTIVE))})
+           AS latest_sale_date
+FROM c
+"""
+
+_MONTH_NAMES = ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october",
+                "november", "december"]
+
+def _uuid5(name: str) -> str:
+    """Name-based UUID version 5 in the DNS namespace (SHA-1 of namespace bytes and name)."""
+    h = f"sha1(unhex('6ba7b8109dad11d180b400c04fd430c8') || encode({name}))"
+    variant = f"lower(printf('%x', (('0x' || substr({h}, 17, 1))::INTEGER & 3) | 8))"
+    return (f"substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-5' || substr({h}, 14, 3) || '-' || "
+            f"{variant} || substr({h}, 18, 3) || '-' || substr({h}, 21, 12)")
+
+
+SUPPLIER_MONTHLY_SALES_SQL = f"""
+WITH c AS ({CLEANED_SQL}),
+l AS ({" UNION ALL ".join(
+    f"SELECT dealer_id, supplier_name, {_ALL_MONTH_END[col][0]} AS year, {_ALL_MONTH_END[col][1]} AS month_number, "
+    f"'{_MONTH_NAMES[_ALL_MONTH_END[col][1] - 1]}' AS month, {col} AS q FROM c WHERE supplier_name IS NOT NULL"
+    for col in SALES_COLS)})
+SELECT dealer_id, {_uuid5('supplier_name')} AS supplier_id, supplier_name, year, month_number, month,
+       CAST(sum(q) AS BIGINT) AS quantity_sold
+FROM l GROUP BY dealer_id, supplier_name, year, month_number, month
+"""
+
+SEASONAL_DEVIATION_SCORE_SQL = f"""
+WITH c AS ({CLEANED_SQL})
+SELECT dealer_id, part_number, ({" + ".join(
+    "(({y}) - ({m})) * ({w})".format(
+        y=col,
+        m="(" + " + ".join(_ACTIVE[max(0, t - 11): t + 1]) + f") / {len(_ACTIVE[max(0, t - 11): t + 1])}.0",
+        w=f"sin(2 * pi() * {_ALL_MONTH_END[col][1]} / 12) + cos(2 * pi() * {_ALL_MONTH_END[col][1]} / 12)")
+    for t, col in enumerate(_ACTIVE))}) / 20.0 AS seasonal_score
+FROM c
+"""
+
+INVENTORY_DAYS_AND_ORDER_RATIO_SQL = f"""
+WITH t AS ({INVENTORY_TURNOVER_SQL}),
+f AS ({FEATURE_BASE_SQL})
+SELECT f.dealer_id, f.part_number,
+       CAST(CASE WHEN t.turnover > 0 THEN trunc(365 / t.turnover) ELSE f.months_no_sale * 30 END AS BIGINT)
+           AS days_of_inventory_outstanding,
+       CASE WHEN f.rolling_12m_sales > 0 THEN (f.quantity_ordered_ytd / 8.0 * 12) / f.rolling_12m_sales ELSE 0 END
+           AS order_to_sales_ratio
+FROM f JOIN t USING (dealer_id, part_number)
+"""
+
+PERFORMANCE_SUMMARY_SQL = f"""
+WITH t AS ({INVENTORY_TURNOVER_SQL}),
+f AS ({FEATURE_BASE_SQL}),
+j AS (SELECT f.*, t.turnover FROM f JOIN t USING (dealer_id, part_number)),
+a AS (SELECT dealer_id, sum(sales_revenue) AS sales_revenue, sum(gross_profit) AS gross_profit,
+             avg(turnover) AS avg_turnover, count(*) AS n, sum(CASE WHEN is_obsolete THEN 1 ELSE 0 END) AS n_obs,
+             coalesce(sum(CASE WHEN is_obsolete THEN total_cost END), 0) AS obsolete_cost,
+             sum(total_cost) AS total_cost
+      FROM j GROUP BY dealer_id)
+SELECT dealer_id, sales_revenue, gross_profit,
+       CASE WHEN sales_revenue <> 0 THEN gross_profit / sales_revenue * 100 END AS margin_pct,
+       avg_turnover, n_obs / n * 100 AS pct_obsolete, obsolete_cost,
+       CASE WHEN total_cost <> 0 THEN obsolete_cost / total_cost * 100 END AS obsolete_cost_share,
+       gross_profit / 8 AS monthly_gross_profit
+FROM a
+"""
+
+AVERAGE_MONTHLY_GROSS_PROFIT_SQL = f"""
+WITH f AS ({FEATURE_BASE_SQL}),
+d AS (SELECT DISTINCT dealer_id FROM f),
+m AS (SELECT dealer_id, {", ".join(f"sum({c} * (price - cost_per_unit)) AS {c}" for c in _YTD)}
+      FROM f WHERE cost_per_unit IS NOT NULL GROUP BY dealer_id)
+SELECT d.dealer_id, ({" + ".join(f"coalesce(m.{c}, 0)" for c in _YTD)}) / 8.0 AS avg_monthly_gross_profit
+FROM d LEFT JOIN m USING (dealer_id)
+"""
+
+_MEAN20 = f"(({_plus(_ACTIVE)}) / 20.0)"
+_SLOPE = f"(({' + '.join(f'({x}) * {col}' for x, col in zip(_X, _ACTIVE))}) / 665.0)"
+
+LIKELY_STOCKOUTS_SQL = f"""
+WITH c AS ({CLEANED_SQL}),
+r AS (SELECT dealer_id, part_number, quantity,
+             {" + ".join(f"greatest(0, {_MEAN20} + {_SLOPE} * ({19 + k} - 9.5))" for k in range(1, 5))}
+                 AS forecast_rest_of_year
+      FROM c)
+SELECT dealer_id, part_number, quantity, forecast_rest_of_year, forecast_rest_of_year - quantity AS shortfall
+FROM r WHERE quantity < forecast_rest_of_year
+"""
+
+NEGATIVE_ROI_HIGH_SELLERS_SQL = f"""
+WITH f AS ({FEATURE_BASE_SQL})
+SELECT dealer_id, part_number, CAST(units_ytd AS BIGINT) AS units_ytd, roi, gross_profit
+FROM f WHERE roi < 0 AND units_ytd > 10
+"""
+
+RECENT_TREND_EXTREMES_SQL = f"""
+WITH c AS ({CLEANED_SQL}),
+t AS (SELECT dealer_id, part_number, ({_ACTIVE[-1]} - {_ACTIVE[-3]}) / 2.0 AS recent_sales_trend FROM c),
+up AS (SELECT 'up' AS direction,
+              CAST(row_number() OVER (ORDER BY recent_sales_trend DESC, dealer_id, part_number) AS INTEGER) AS rank,
+              dealer_id, part_number, recent_sales_trend FROM t WHERE recent_sales_trend > 0),
+dn AS (SELECT 'down' AS direction,
+              CAST(row_number() OVER (ORDER BY recent_sales_trend ASC, dealer_id, part_number) AS INTEGER) AS rank,
+              dealer_id, part_number, recent_sales_trend FROM t WHERE recent_sales_trend < 0)
+SELECT * FROM up WHERE rank <= 5 UNION ALL SELECT * FROM dn WHERE rank <= 5
+"""
+
+SUPPLIER_ROI_WITHOUT_OBSOLETE_SQL = f"""
+WITH f AS ({FEATURE_BASE_SQL})
+SELECT supplier_name, count(*) AS part_count, avg(roi) AS mean_roi
+FROM f WHERE NOT is_obsolete AND supplier_name IS NOT NULL GROUP BY supplier_name
+"""
+
+BRAND_MOST_ACTIVE_PARTS_SQL = f"""
+WITH f AS ({FEATURE_BASE_SQL})
+SELECT supplier_name, count(*) AS active_parts FROM f
+WHERE months_no_sale BETWEEN 4 AND 6 AND supplier_name IS NOT NULL
+GROUP BY supplier_name ORDER BY active_parts DESC, supplier_name LIMIT 1
+"""
+
+TOP_PROFIT_BRANDS_FEWEST_OBSOLETE_SQL = f"""
+WITH f AS ({FEATURE_BASE_SQL}),
+a AS (SELECT supplier_name, sum(gross_profit) AS gross_profit,
+             CAST(sum(CASE WHEN is_obsolete THEN 1 ELSE 0 END) AS BIGINT) AS obsolete_parts
+      FROM f WHERE supplier_name IS NOT NULL GROUP BY supplier_name),
+r AS (SELECT CAST(row_number() OVER (ORDER BY gross_profit DESC NULLS LAST, supplier_name) AS INTEGER) AS rank, *
+      FROM a QUALIFY rank <= 5)
+SELECT rank, supplier_name, gross_profit, obsolete_parts,
+       row_number() OVER (ORDER BY obsolete_parts, rank) = 1 AS fewest_obsolete
+FROM r
+"""
+
+CATALOG_FITMENT_COVERAGE_SQL = f"""
+WITH c AS ({CLEANED_SQL}),
+k AS (SELECT DISTINCT lower(trim(part_number)) AS part_number FROM catalog_items WHERE part_number IS NOT NULL)
+SELECT dealer_id, count(*) AS stocked_parts, count(k.part_number) AS parts_in_catalog,
+       count(k.part_number) / count(*) * 100 AS coverage_pct
+FROM c LEFT JOIN k USING (part_number) GROUP BY dealer_id
+"""
+
+PSEUDONYMISE_INVENTORY_SQL = f"""
+WITH c AS ({CLEANED_SQL})
+SELECT c.dealer_id, sha256(d.salt || d.dealer_code) AS dealer_hash, sha256(d.salt || c.part_number) AS part_hash,
+       CASE WHEN c.supplier_name IS NOT NULL THEN sha256(d.salt || c.supplier_name) END AS supplier_hash,
+       c.quantity, c.price, c.months_no_sale
+FROM c JOIN dealers d USING (dealer_id)
+"""
+
 ORACLES = {
+    "last_sold_dates": LAST_SOLD_DATES_SQL,
+    "supplier_monthly_sales": SUPPLIER_MONTHLY_SALES_SQL,
+    "seasonal_deviation_score": SEASONAL_DEVIATION_SCORE_SQL,
+    "inventory_days_and_order_ratio": INVENTORY_DAYS_AND_ORDER_RATIO_SQL,
+    "performance_summary": PERFORMANCE_SUMMARY_SQL,
+    "average_monthly_gross_profit": AVERAGE_MONTHLY_GROSS_PROFIT_SQL,
+    "likely_stockouts": LIKELY_STOCKOUTS_SQL,
+    "negative_roi_high_sellers": NEGATIVE_ROI_HIGH_SELLERS_SQL,
+    "recent_trend_extremes": RECENT_TREND_EXTREMES_SQL,
+    "supplier_roi_without_obsolete": SUPPLIER_ROI_WITHOUT_OBSOLETE_SQL,
+    "brand_most_active_parts": BRAND_MOST_ACTIVE_PARTS_SQL,
+    "top_profit_brands_fewest_obsolete": TOP_PROFIT_BRANDS_FEWEST_OBSOLETE_SQL,
+    "catalog_fitment_coverage": CATALOG_FITMENT_COVERAGE_SQL,
+    "pseudonymise_inventory": PSEUDONYMISE_INVENTORY_SQL,
     "months_without_sale": MONTHS_WITHOUT_SALE_SQL,
     "part_number_validation": PART_NUMBER_VALIDATION_SQL,
     "merge_duplicate_parts": MERGE_DUPLICATE_PARTS_SQL,

@@ -35,6 +35,20 @@ CASES = {
     "class_balance": sql.CLASS_BALANCE_SQL,
     "brand_folding": sql.BRAND_FOLDING_SQL,
     "part_display_name": sql.PART_DISPLAY_NAME_SQL,
+    "last_sold_dates": sql.LAST_SOLD_DATES_SQL,
+    "supplier_monthly_sales": sql.SUPPLIER_MONTHLY_SALES_SQL,
+    "seasonal_deviation_score": sql.SEASONAL_DEVIATION_SCORE_SQL,
+    "inventory_days_and_order_ratio": sql.INVENTORY_DAYS_AND_ORDER_RATIO_SQL,
+    "performance_summary": sql.PERFORMANCE_SUMMARY_SQL,
+    "average_monthly_gross_profit": sql.AVERAGE_MONTHLY_GROSS_PROFIT_SQL,
+    "likely_stockouts": sql.LIKELY_STOCKOUTS_SQL,
+    "negative_roi_high_sellers": sql.NEGATIVE_ROI_HIGH_SELLERS_SQL,
+    "recent_trend_extremes": sql.RECENT_TREND_EXTREMES_SQL,
+    "supplier_roi_without_obsolete": sql.SUPPLIER_ROI_WITHOUT_OBSOLETE_SQL,
+    "brand_most_active_parts": sql.BRAND_MOST_ACTIVE_PARTS_SQL,
+    "top_profit_brands_fewest_obsolete": sql.TOP_PROFIT_BRANDS_FEWEST_OBSOLETE_SQL,
+    "catalog_fitment_coverage": sql.CATALOG_FITMENT_COVERAGE_SQL,
+    "pseudonymise_inventory": sql.PSEUDONYMISE_INVENTORY_SQL,
 }
 
 
@@ -64,13 +78,24 @@ def _duck(folder):
     return con
 
 
+def _plain(df: pd.DataFrame) -> pd.DataFrame:
+    out = df.copy()
+    for c in out.columns:
+        if pd.api.types.is_datetime64_any_dtype(out[c]):
+            out[c] = out[c].dt.date
+        if out[c].dtype == object:
+            out[c] = out[c].map(lambda v: None if v is None or v is pd.NaT else str(v))
+    return out
+
+
 def _same(expected: pd.DataFrame, got: pd.DataFrame):
+    expected, got = _plain(expected), _plain(got)
     cols = list(got.columns)
     assert list(expected.columns) == cols
     assert len(expected) == len(got)
     key = [c for c in cols if got[c].dtype == object or pd.api.types.is_integer_dtype(got[c])] or cols
-    e = expected.astype({c: str for c in cols if expected[c].dtype == object}).sort_values(key).reset_index(drop=True)
-    g = got.astype({c: str for c in cols if got[c].dtype == object}).sort_values(key).reset_index(drop=True)
+    e = expected.fillna({c: "" for c in cols if expected[c].dtype == object}).sort_values(key).reset_index(drop=True)
+    g = got.fillna({c: "" for c in cols if got[c].dtype == object}).sort_values(key).reset_index(drop=True)
     for c in cols:
         a, b = e[c], g[c]
         if pd.api.types.is_numeric_dtype(a) and pd.api.types.is_numeric_dtype(b):
@@ -85,7 +110,8 @@ def _same(expected: pd.DataFrame, got: pd.DataFrame):
 def test_job_matches_sql(spark, data_dir, folder, name):
     tables = os.path.join(data_dir, folder)
     expected = _duck(tables).execute(CASES[name]).df()
-    got = getattr(jobs, name)(spark, tables).toPandas()
+    job = getattr(jobs, name, None) or getattr(catalog_jobs, name)
+    got = job(spark, tables).toPandas()
     _same(expected, got)
 
 
