@@ -18,6 +18,20 @@ LEAD_SPREAD_DAYS = 80.0
 STATUSES = ["essential", "active", "idle", "obsolete"]
 
 
+def is_obsolete(months: Column) -> Column:
+    """Status rule for obsolete (more than 12 months unsold), as a filter that reaches the Parquet scan."""
+    return months > 12
+
+
+def is_not_obsolete(months: Column) -> Column:
+    return months.isNull() | (months <= 12)
+
+
+def is_active(months: Column) -> Column:
+    """Status rule for active (4 to 6 months unsold); independent of demand."""
+    return (months >= 4) & (months <= 6)
+
+
 def part_status(months: Column, demand: Column, demand_threshold: float = 0.75) -> Column:
     """essential (<= 3 months unsold and demand >= threshold), active (4-6),
     obsolete (> 12), otherwise idle.  Exactly one status per row."""

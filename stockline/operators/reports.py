@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stockline.functions.joins import attach_small
 from stockline.functions.ranking import top_k
 from stockline.functions.text import salted_sha256, squeeze_ws, uuid5_dns
+from stockline.operators.planning import is_active, is_not_obsolete, is_obsolete
 from stockline.schema import (
     DEFAULT_AS_OF,
     LAST_YEAR_COLS,
@@ -234,7 +235,7 @@ def performance_summary(features: DataFrame, as_of: dt.date = DEFAULT_AS_OF) ->
 
 
 def top_obsolete_cost_brands(features: DataFrame, k: int = 5) -> DataFrame:
-    rows = features.filter((F.col("part_status") == "obsolete") & F.col("supplier_name").isNotNull())
+    rows = features.filter(is_obsolete(F.col("months_no_sale")) & F.col("supplier_name").isNotNull())
     agg = rows.groupBy("supplier_name").agg(
         F.count(F.lit(1)).alias("obsolete_parts"), F.sum("total_cost").alias("obsolete_cost"))
     ranked = top_k(agg, k, [F.col("obsolete_cost").desc_nulls_last(), F.col("supplier_name").asc()])
@@ -253,7 +254,7 @@ def top_profit_brands_fewest_obsolete(features: DataFrame, k: int = 5) -> DataFr
 
 
 def supplier_roi_without_obsolete(features: DataFrame) -> DataFrame:
-    rows = features.filter((F.col("part_status") != "obsolete") & F.col("supplier_name").isNotNull())
+    rows = features.filter(is_not_obsolete(F.col("months_no_sale")) & F.col("supplier_name").isNotNull())
     return rows.groupBy("supplier_name").agg(
         F.count(F.lit(1)).alias("part_count"), F.avg("roi").alias("mean_roi")
     ).orderBy(F.col("mean_roi").desc_nulls_last(), "supplier_name")
@@ -286,7 +287,7 @@ def at_risk_not_obsolete(scored: DataFrame, k: int = 20) -> DataFrame:
 
 
 def brand_most_active_parts(features: DataFrame) -> DataFrame:
-    rows = features.filter((F.col("part_status") == "active") & F.col("supplier_name").isNotNull())
+    rows = features.filter(is_active(F.col("months_no_sale")) & F.col("supplier_name").isNotNull())
     agg = rows.groupBy("supplier_name").agg(F.count(F.lit(1)).alias("active_parts"))
     return agg.orderBy(F.col("active_parts").desc(), F.col("supplier_name").asc()).limit(1)
 
@@ -308,7 +309,7 @@ def negative_roi_high_sellers(features: DataFrame, as_of: dt.date = DEFAULT_AS_O
 
 
 def obsolete_expensive_stock(features: DataFrame, min_price: float = 100.0) -> DataFrame:
-    rows = features.filter((F.col("part_status") == "obsolete") & (F.col("price") > min_price))
+    rows = features.filter(is_obsolete(F.col("months_no_sale")) & (F.col("price") > min_price))
     return rows.select(*KEY, "supplier_name", "quantity", "price", "total_cost")
 
 
@@ -380,3 +381,19 @@ def part_lookup(cleaned: DataFrame, requested: list[str]) -> DataFrame:
         F.min_by(F.struct("dealer_id", "part_number", "description", "quantity", "price"), "dealer_id").alias("m"))
     return req.join(best, ["_key"], "left").select(
         "requested", "m.dealer_id", "m.part_number", "m.description", "m.quantity", "m.price")
+
+
+def reorder_alerts(scored: DataFrame) -> DataFrame:
+    """Parts whose stock on hand is at or below a positive reorder point, with the shortfall."""
+    rows = scored.filter((F.col("reorder_point") > 0) & (F.col("quantity") <= F.col("reorder_point")))
+    return rows.select(*KEY, "supplier_name", "part_status", "quantity", "safety_stock", "reorder_point",
+                       (F.col("reorder_point") - F.col("quantity")).alias("shortfall"))
+
+
+def dealer_status_mix(scored: DataFrame) -> DataFrame:
+    """Per dealer and stock status: parts, units on hand and stock value at cost."""
+    return scored.groupBy("dealer_id", "part_status").agg(
+        F.count(F.lit(1)).alias("part_count"),
+        F.sum("quantity").cast("bigint").alias("units_on_hand"),
+        F.sum("total_cost").alias("stock_value"),
+    )

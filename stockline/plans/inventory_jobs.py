@@ -275,3 +275,13 @@ def unsold_six_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_trend_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.recent_trend_extremes(inventory_run(spark, tables_dir).features)
+
+
+def reorder_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parts to reorder now: stock on hand at or below the reorder point."""
+    return reports.reorder_alerts(inventory_run(spark, tables_dir).scored)
+
+
+def dealer_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each dealer's stock splits over essential, active, idle and obsolete parts."""
+    return reports.dealer_status_mix(inventory_run(spark, tables_dir).scored)
