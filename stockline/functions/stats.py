@@ -5,7 +5,7 @@
   needs no Python worker.
 * ``yeo_johnson``: the Yeo-Johnson power transform.
 * ``fit_yeo_johnson``: maximum-likelihood lambda per group by a grid that is
-  refined three times; every pass is one aggregation with map-side partial
+  refined once; every pass is one aggregation with map-side partial
   aggregation, so a group holding a third of all rows never lands in one task.
 * ``hash_fraction``: a stable pseudo-random number in [0, 1) from key columns,
   used for reproducible train/test splits.
@@ -90,7 +90,7 @@ def _grid_pass(values: DataFrame, group_cols: list[str], lambdas: Column) -> Dat
 
 
 def fit_yeo_johnson(df: DataFrame, group_cols: list[str], value_col: str, lo: float = -5.0, hi: float = 5.0,
-                    points: int = 101, rounds: int = 3) -> DataFrame:
+                    points: int = 201, rounds: int = 2) -> DataFrame:
     """Per group: lambda maximising the Yeo-Johnson normal log-likelihood (population
     variance) in [lo, hi], and the mean and population deviation of the transformed values.
 

@@ -31,41 +31,55 @@ def demand_attribution(features: DataFrame, model: DemandModel) -> DataFrame:
     return rows.select(*KEY, F.explode(pairs).alias("a")).select(*KEY, "a.feature", "a.attribution")
 
 
-def attribution_totals(features: DataFrame, model: DemandModel) -> DataFrame:
-    """Sum of absolute feature contributions per part (null features contribute 0)."""
-    missing = missing_features(features, model.features)
-    if missing:
-        raise ValueError(f"demand features missing from the feature table: {missing}")
+def attribution_total(model: DemandModel):
+    """Sum of absolute feature contributions (null features contribute 0), as a column expression."""
     total = None
     for c in model.attributions().values():
         total = F.abs(c) if total is None else total + F.abs(c)
-    return features.select(*KEY, "months_no_sale", total.alias("attribution_total"))
+    return total
 
 
-def demand_from_totals(totals: DataFrame) -> DataFrame:
-    """Per dealer: Yeo-Johnson (fitted lambda), standardise, normal CDF; 0 after a year unsold."""
+def with_demand(features: DataFrame, model: DemandModel) -> DataFrame:
+    """Feature rows plus attribution_total and demand.
+
+    Per dealer: Yeo-Johnson transform with the fitted lambda, standardise with
+    mean and population deviation, normal CDF; 0 after a year unsold.  The
+    per-dealer fit is one small table attached by a size-checked join, so the
+    feature rows are never shuffled.
+    """
+    missing = missing_features(features, model.features)
+    if missing:
+        raise ValueError(f"demand features missing from the feature table: {missing}")
+    totals = features.withColumn("attribution_total", attribution_total(model))
     fit = fit_yeo_johnson(totals, ["dealer_id"], "attribution_total")
     joined = attach_small(totals, fit, ["dealer_id"])
     y = yeo_johnson(F.col("attribution_total"), F.col("lambda"))
     std = F.col("std_transformed")
     z = F.when(std > 0, (y - F.col("mean_transformed")) / std).otherwise(F.lit(0.0))
     demand = F.when(F.col("months_no_sale") >= 12, F.lit(0.0)).otherwise(normal_cdf(z))
-    return joined.select(*KEY, "months_no_sale", "attribution_total", demand.alias("demand"))
+    return joined.withColumn("demand", demand).drop("lambda", "mean_transformed", "std_transformed")
 
 
 def demand_scores(features: DataFrame, model: DemandModel) -> DataFrame:
     """dealer_id, part_number, months_no_sale, attribution_total, demand for every feature row."""
-    return demand_from_totals(attribution_totals(features, model))
+    return with_demand(features, model).select(*KEY, "months_no_sale", "attribution_total", "demand")
 
 
-def obsolescence_risk(features: DataFrame, model: RiskModel) -> DataFrame:
-    """Calibrated obsolescence probability; 1.0 for parts a year or more unsold (or unknown)."""
-    missing = missing_features(features, RISK_FEATURES)
+def with_risk(df: DataFrame, model: RiskModel) -> DataFrame:
+    """Rows plus obsolescence_risk: the calibrated probability, or 1.0 a year or more unsold (or unknown).
+
+    Scoring is a row-wise model transform, so no join is needed.
+    """
+    missing = missing_features(df, RISK_FEATURES)
     if missing:
         raise ValueError(f"risk features missing from the feature table: {missing}")
     months = F.col("months_no_sale")
-    eligible = features.filter(months < 12).select(*KEY, "months_no_sale", *RISK_FEATURES)
-    scored = model.score(eligible).select(*KEY, "months_no_sale", F.col("probability").alias("obsolescence_risk"))
-    rest = features.filter(months.isNull() | (months >= 12)).select(
-        *KEY, "months_no_sale", F.lit(1.0).alias("obsolescence_risk"))
-    return scored.unionByName(rest)
+    scored = model.score(df)
+    risk = F.when(months < 12, F.col("probability")).otherwise(F.lit(1.0))
+    return scored.withColumn("obsolescence_risk", risk).drop("probability", "_raw_prob")
+
+
+def obsolescence_risk(features: DataFrame, model: RiskModel) -> DataFrame:
+    """dealer_id, part_number, months_no_sale, obsolescence_risk for every feature row."""
+    return with_risk(features.select(*KEY, "months_no_sale", *RISK_FEATURES), model).select(
+        *KEY, "months_no_sale", "obsolescence_risk")

@@ -68,10 +68,15 @@ class InventoryRun:
         return train_demand_model(self.features, self.path("models/demand"))
 
     @functools.cached_property
-    def demand(self) -> DataFrame:
-        from stockline.operators.scoring import demand_scores
+    def demand_scored(self) -> DataFrame:
+        """Feature rows with attribution_total and demand (no join of feature rows)."""
+        from stockline.operators.scoring import with_demand
+
+        return materialize(with_demand(self.features, self.demand_model), self.path("demand_scored"))
 
-        return materialize(demand_scores(self.features, self.demand_model), self.path("demand"))
+    @property
+    def demand(self) -> DataFrame:
+        return self.demand_scored.select("dealer_id", "part_number", "months_no_sale", "attribution_total", "demand")
 
     @functools.cached_property
     def risk_model(self):
@@ -79,23 +84,21 @@ class InventoryRun:
 
         return train_obsolescence_model(self.features, self.path("models/obsolescence"))
 
-    @functools.cached_property
+    @property
     def risk(self) -> DataFrame:
-        from stockline.operators.scoring import obsolescence_risk
-
-        return materialize(obsolescence_risk(self.features, self.risk_model), self.path("risk"))
+        return self.scored.select("dealer_id", "part_number", "months_no_sale", "obsolescence_risk")
 
     @functools.cached_property
     def scored(self) -> DataFrame:
-        """Feature rows with demand, status, safety stock, reorder point and risk."""
+        """Feature rows with demand, risk, status, safety stock and reorder point.
+
+        Every step is row-wise or attaches a small per-dealer table, so the
+        feature rows are scanned once and never shuffled.
+        """
         from stockline.operators.planning import reorder_plan, with_part_status
+        from stockline.operators.scoring import with_risk
 
-        demand = self.demand.select("dealer_id", "part_number", "demand")
-        risk = self.risk.select("dealer_id", "part_number", "obsolescence_risk")
-        joined = self.features.join(demand, ["dealer_id", "part_number"], "left").join(
-            risk, ["dealer_id", "part_number"], "left"
-        )
-        out = reorder_plan(with_part_status(joined))
+        out = reorder_plan(with_part_status(with_risk(self.demand_scored, self.risk_model)))
         return materialize(out, self.path("scored"))
 
     @functools.cached_property
