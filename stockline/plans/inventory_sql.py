@@ -443,7 +443,26 @@ SELECT c.dealer_id, sha256(d.salt || d.dealer_code) AS dealer_hash, sha256(d.sal
 FROM c JOIN dealers d USING (dealer_id)
 """
 
+
+_TYPED_NUMERIC = ["line_no", "dealer_id", "quantity", "price", "margin", "months_no_sale", "quantity_ordered_ytd",
+                  "special_orders_ytd"] + SALES_COLS
+_TYPED_ORDER = ["line_no", "dealer_id", "file_name", "loaded_at", "part_number", "description", "supplier_name",
+                "quantity", "price", "margin", "months_no_sale", "quantity_ordered_ytd", "special_orders_ytd"] + \
+    SALES_COLS + ["money_ok"]
+
+NULL_COUNT_PROFILE_SQL = f"""
+WITH t AS ({TYPED_LINES_SQL})
+{" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count, "
+    + (f"CAST(count(CASE WHEN {c} <= 0 THEN 1 END) AS BIGINT) AS nonpositive_count, "
+       f"count(CASE WHEN {c} <= 0 THEN 1 END) / count(*) * 100 AS nonpositive_pct FROM t"
+       if c in _TYPED_NUMERIC else
+       "CAST(NULL AS BIGINT) AS nonpositive_count, CAST(NULL AS DOUBLE) AS nonpositive_pct FROM t")
+    for c in _TYPED_ORDER)}
+"""
+
 ORACLES = {
+    "null_count_profile": NULL_COUNT_PROFILE_SQL,
     "last_sold_dates": LAST_SOLD_DATES_SQL,
     "supplier_monthly_sales": SUPPLIER_MONTHLY_SALES_SQL,
     "seasonal_deviation_score": SEASONAL_DEVIATION_SCORE_SQL,

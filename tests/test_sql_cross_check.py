@@ -49,6 +49,7 @@ CASES = {
     "top_profit_brands_fewest_obsolete": sql.TOP_PROFIT_BRANDS_FEWEST_OBSOLETE_SQL,
     "catalog_fitment_coverage": sql.CATALOG_FITMENT_COVERAGE_SQL,
     "pseudonymise_inventory": sql.PSEUDONYMISE_INVENTORY_SQL,
+    "null_count_profile": sql.NULL_COUNT_PROFILE_SQL,
 }
 
 
