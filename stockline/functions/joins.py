@@ -22,3 +22,21 @@ def attach_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "le
     rows = small.count()
     side = F.broadcast(small) if rows <= max_rows else small
     return big.join(side, on, how)
+
+
+def align_concat(frames: list[DataFrame], key: str) -> DataFrame:
+    """Combine result frames that share a key column into one row per key.
+
+    Equivalent to a chain of full outer joins on ``key`` keeping, for every
+    column, the value of the first frame that has it — but done as one union
+    and one aggregation (a single shuffle, however many frames), with
+    ``min_by`` over the frame position so the choice is deterministic.
+    """
+    tagged = [f.withColumn("_frame", F.lit(i)) for i, f in enumerate(frames)]
+    stacked = tagged[0]
+    for f in tagged[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    value_cols = [c for c in stacked.columns if c not in (key, "_frame")]
+    return stacked.groupBy(key).agg(*[
+        F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_frame"))).alias(c) for c in value_cols
+    ])
