@@ -279,3 +279,13 @@ def search_parts(parts: DataFrame, fits: DataFrame, search_text: str, fit_year:
         chosen = chosen.join(year_fits.select("part_number"), ["part_number"], "left_semi")
     ratio = F.when(F.col("cost_per_unit") != 0, F.col("price") / F.col("cost_per_unit"))
     return chosen.select("part_number", "name", "price", ratio.alias("price_per_unit_cost"))
+
+
+def integrity_issues(parts: DataFrame) -> DataFrame:
+    """Parts whose price or months without sale is negative, with the reason."""
+    price_bad = F.col("price") < 0
+    months_bad = F.col("months_no_sale") < 0
+    issue = F.concat_ws(", ", F.when(price_bad, F.lit("negative price")),
+                        F.when(months_bad, F.lit("negative months_no_sale")))
+    return parts.filter(price_bad | months_bad).select("part_number", "price", "months_no_sale",
+                                                       issue.alias("issue"))

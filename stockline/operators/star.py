@@ -54,12 +54,16 @@ def key_violations(df: DataFrame, key: list[str]) -> DataFrame:
 
 
 def dangling_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of the per-part tables whose (dealer_id, part_number) has no parts row.
+
+    The keys of all referencing tables are stacked and checked with one anti join.
+    """
     parts_keys = tables["parts"].select(*KEY).distinct()
-    total = None
+    refs = None
     for name in ["inventory", "part_metrics", "temporal_metrics", "supplier_orders", "sales"]:
-        n = tables[name].join(parts_keys, KEY, "left_anti").agg(F.count(F.lit(1)).alias("violations"))
-        total = n if total is None else total.unionByName(n)
-    return total.agg(F.sum("violations").cast("bigint").alias("violations"))
+        keys = tables[name].select(*KEY)
+        refs = keys if refs is None else refs.unionByName(keys)
+    return refs.join(parts_keys, KEY, "left_anti").agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
 
 
 def _count_rows(df: DataFrame, cond) -> DataFrame:

@@ -94,6 +94,12 @@ def multi_fit_price_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.multi_fit_price_gap(parts, fits)
 
 
+def bulk_upload_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue parts with a negative price or negative months without sale."""
+    parts, _ = _bulk(spark, tables_dir)
+    return catalog.integrity_issues(parts)
+
+
 def markdown_bold_strip(spark: SparkSession, tables_dir: str) -> DataFrame:
     upload = read_table(spark, tables_dir, "bulk_upload")
     return upload.select("row_id", catalog.strip_markdown_bold(F.col("description")).alias("description"))

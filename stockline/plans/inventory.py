@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from stockline.operators import metrics
 from stockline.schema import DEFAULT_AS_OF
 from stockline.sources.tables import materialize, read_table
 
+log = logging.getLogger(__name__)
+
 
 class InventoryRun:
     """Stages of one inventory build over the tables in ``tables_dir``."""
@@ -70,9 +73,14 @@ class InventoryRun:
     @functools.cached_property
     def demand_scored(self) -> DataFrame:
         """Feature rows with attribution_total and demand (no join of feature rows)."""
-        from stockline.operators.scoring import with_demand
-
-        return materialize(with_demand(self.features, self.demand_model), self.path("demand_scored"))
+        from stockline.operators.scoring import feature_null_counts, with_demand
+
+        model = self.demand_model
+        nulls = feature_null_counts(self.features, model.features).first().asDict()
+        gaps = {k: v for k, v in nulls.items() if v}
+        if gaps:
+            log.warning("demand features with nulls (scored at their training mean): %s", gaps)
+        return materialize(with_demand(self.features, model), self.path("demand_scored"))
 
     @property
     def demand(self) -> DataFrame:
