@@ -146,15 +146,31 @@ def train_demand_model(features: DataFrame, path: str) -> DemandModel:
         (float(raw_means[c]) - lo) / (hi - lo) if hi > lo else 0.5
         for c, lo, hi in zip(DEMAND_FEATURES, mins, maxs)
     ]
+    coefficients = [float(v) for v in glm.coefficients.toArray()]
     _write_details(spark, f"{path}/details", {"model": "GeneralizedLinearRegression", "params": DEMAND_PARAMS,
-                                                "features": DEMAND_FEATURES, "target": "rolling_12m_sales"})
+                                                "features": DEMAND_FEATURES, "target": "rolling_12m_sales",
+                                                "feature_min": mins, "feature_max": maxs,
+                                                "coefficients": coefficients, "intercept": float(glm.intercept),
+                                                "train_means": train_means})
     predictions = materialize(
         pipeline.transform(rows).select(*KEY, "split", F.col("label").alias("actual"),
                                         F.col("prediction").alias("predicted")),
         f"{path}/predictions",
     )
-    return DemandModel(path, pipeline, list(DEMAND_FEATURES), mins, maxs,
-                       [float(v) for v in glm.coefficients.toArray()], float(glm.intercept), train_means, predictions)
+    return DemandModel(path, pipeline, list(DEMAND_FEATURES), mins, maxs, coefficients, float(glm.intercept),
+                       train_means, predictions)
+
+
+def _read_details(spark, path: str) -> dict:
+    return json.loads(spark.read.text(f"{path}/details").first()[0])
+
+
+def load_demand_model(spark, path: str) -> DemandModel:
+    """The demand model saved by ``train_demand_model`` under ``path``."""
+    d = _read_details(spark, path)
+    return DemandModel(path, PipelineModel.load(f"{path}/pipeline"), d["features"], d["feature_min"],
+                       d["feature_max"], d["coefficients"], d["intercept"], d["train_means"],
+                       spark.read.parquet(f"{path}/predictions"))
 
 
 # ---------------------------------------------------------------------------
@@ -267,9 +283,23 @@ def train_obsolescence_model(features: DataFrame, path: str, folds: int = 3) ->
     importances = list(zip(RISK_FEATURES, [float(v) for v in classifier.featureImportances.toArray()]))
     _write_details(spark, f"{path}/details", {"model": "GBTClassifier", "params": RISK_PARAMS,
                                                 "features": RISK_FEATURES, "calibration": method,
-                                                "validation_auc": aucs})
+                                                "validation_auc": aucs, "importances": importances})
     model = RiskModel(path, classifier, method, chosen, aucs, importances, None)
     predictions = model.score(rows).select(*KEY, "split", F.col("label").cast("int").alias("label"),
                                            "probability")
     model.predictions = materialize(predictions, f"{path}/predictions")
     return model
+
+
+def load_risk_model(spark, path: str) -> RiskModel:
+    """The obsolescence classifier and calibrator saved by ``train_obsolescence_model``."""
+    from pyspark.ml.classification import LogisticRegressionModel
+    from pyspark.ml.regression import IsotonicRegressionModel
+
+    d = _read_details(spark, path)
+    method = d["calibration"]
+    loaders = {"isotonic": IsotonicRegressionModel, "sigmoid": LogisticRegressionModel}
+    calibrator = loaders[method].load(f"{path}/calibrator_{method}") if method in loaders else None
+    return RiskModel(path, GBTClassificationModel.load(f"{path}/classifier"), method, calibrator,
+                     d["validation_auc"], [tuple(x) for x in d["importances"]],
+                     spark.read.parquet(f"{path}/predictions"))
