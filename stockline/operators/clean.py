@@ -1,8 +1,8 @@
 """Cleaning of typed extract lines into one row per dealer part.
 
-The only shuffle is the duplicate merge, a hash aggregation on
-(dealer_id, part key) with map-side partial aggregation, so a part or dealer
-repeated millions of times is combined before it crosses the network.
+The only shuffle is the duplicate merge, an aggregation on (dealer_id,
+part key) with map-side partial aggregation, so a part or dealer repeated
+millions of times is combined before it crosses the network.
 "First line" values use ``min_by(..., line_no)``, which is deterministic
 (unlike ``first``) and also aggregates partially.
 """
