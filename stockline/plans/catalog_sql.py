@@ -92,8 +92,10 @@ WHERE p.part_number IN (SELECT part_number FROM cover) AND p.price > 150
 
 CATEGORY_MEAN_OUTLIERS_SQL = BULK_BASE_SQL + r""",
 c AS (SELECT * EXCLUDE (category), split_part(trim(regexp_replace(description, '\s+', ' ', 'g')), ' ', 1) AS category FROM p),
-m AS (SELECT category, avg(price) AS category_mean FROM c WHERE category <> '' GROUP BY category)
-SELECT part_number, category, price, category_mean, round(category_mean, 2) AS new_price
+m AS (SELECT category, avg(price) AS category_mean,
+             CAST(round(avg(CAST(price AS DECIMAL(18, 2))), 2) AS DOUBLE) AS mean_cents
+      FROM c WHERE category <> '' GROUP BY category)
+SELECT part_number, category, price, category_mean, mean_cents AS new_price
 FROM c JOIN m USING (category)
 WHERE price >= 1.5 * category_mean AND months_no_sale >= 12
 """
