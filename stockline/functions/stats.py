@@ -5,7 +5,7 @@
   needs no Python worker.
 * ``yeo_johnson``: the Yeo-Johnson power transform.
 * ``fit_yeo_johnson``: maximum-likelihood lambda per group by a grid that is
-  refined once; every pass is one aggregation with map-side partial
+  refined twice; every pass is one aggregation with map-side partial
   aggregation, so a group holding a third of all rows never lands in one task.
 * ``hash_fraction``: a stable pseudo-random number in [0, 1) from key columns,
   used for reproducible train/test splits.
@@ -71,46 +71,48 @@ def hash_fraction(*cols: str | Column) -> Column:
     return h.cast("double") / F.lit(float(1 << 53))
 
 
-def _grid_pass(values: DataFrame, group_cols: list[str], lambdas: Column) -> DataFrame:
-    """Log-likelihood of every candidate lambda per group, then the best candidate."""
+def _grid_pass(values: DataFrame, group_cols: list[str], center: Column, step: float, half: int,
+               lo: float, hi: float) -> DataFrame:
+    """Log-likelihood of the candidates center + k * step (|k| <= half, inside [lo, hi]) per group;
+    returns the best candidate per group as ``_center``.
+
+    Candidates are generated with ``explode`` and evaluated as ordinary
+    column expressions (code-generated); the per-(group, lambda) sums are
+    partially aggregated before the shuffle.
+    """
     x = F.col("_x")
-    cand = values.select(
-        *group_cols, x,
-        F.explode(F.transform(lambdas, lambda l: F.struct(l.alias("lam"), yeo_johnson(x, l).alias("y")))).alias("c"),
-    )
-    per_lambda = cand.groupBy(*group_cols, F.col("c.lam").alias("lam")).agg(
+    cand = values.select(*group_cols, x, center.alias("_c"),
+                         F.explode(F.sequence(F.lit(-half), F.lit(half))).alias("_k"))
+    lam = (F.col("_c") + F.col("_k").cast("double") * F.lit(step)).alias("lam")
+    cand = cand.select(*group_cols, x, lam).filter((F.col("lam") >= lo - 1e-12) & (F.col("lam") <= hi + 1e-12))
+    y = yeo_johnson(x, F.col("lam"))
+    per_lambda = cand.groupBy(*group_cols, "lam").agg(
         F.count(F.lit(1)).alias("n"),
-        F.var_pop("c.y").alias("v"),
+        F.var_pop(y).alias("v"),
         F.sum(F.signum(x) * F.log1p(F.abs(x))).alias("s"),
     )
     llf = -F.col("n") / 2.0 * F.log(F.col("v")) + (F.col("lam") - 1.0) * F.col("s")
-    return per_lambda.withColumn("llf", llf).groupBy(*group_cols).agg(
-        F.max_by("lam", "llf").alias("_center")
-    )
+    return per_lambda.withColumn("llf", llf).groupBy(*group_cols).agg(F.max_by("lam", "llf").alias("_center"))
 
 
 def fit_yeo_johnson(df: DataFrame, group_cols: list[str], value_col: str, lo: float = -5.0, hi: float = 5.0,
-                    points: int = 201, rounds: int = 2) -> DataFrame:
+                    points: int = 41, rounds: int = 3) -> DataFrame:
     """Per group: lambda maximising the Yeo-Johnson normal log-likelihood (population
     variance) in [lo, hi], and the mean and population deviation of the transformed values.
 
-    The first pass scans an even grid over [lo, hi]; each later pass scans a
-    grid ``points`` times finer around the best value so far.
+    The first pass scans ``points`` even candidates over [lo, hi]; each later
+    pass scans as many candidates around the best value so far, on a grid
+    (points - 1) / 2 times finer, so the search error after the last pass is
+    half of the last step.
     """
     values = df.select(*group_cols, F.col(value_col).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
-    step = (hi - lo) / (points - 1)
-    grid = F.array(*[F.lit(lo + i * step) for i in range(points)])
-    best = _grid_pass(values, group_cols, grid)
     half = (points - 1) // 2
+    step = (hi - lo) / (points - 1)
+    best = _grid_pass(values, group_cols, F.lit((lo + hi) / 2.0), step, half, lo, hi)
     for _ in range(rounds - 1):
-        step = step * 2.0 / (points - 1)
+        step = step / half
         with_center = attach_small(values, best, group_cols, how="inner")
-        center = F.col("_center")
-        local = F.array_distinct(F.transform(
-            F.sequence(F.lit(0), F.lit(points - 1)),
-            lambda i: F.least(F.lit(hi), F.greatest(F.lit(lo), center + (i - half).cast("double") * step)),
-        ))
-        best = _grid_pass_with(with_center, group_cols, local)
+        best = _grid_pass(with_center, group_cols, F.col("_center"), step, half, lo, hi)
     fitted = attach_small(values, best, group_cols, how="inner")
     lam = F.coalesce(F.col("_center"), F.lit(1.0))
     y = yeo_johnson(F.col("_x"), lam)
@@ -119,7 +121,3 @@ def fit_yeo_johnson(df: DataFrame, group_cols: list[str], value_col: str, lo: fl
         F.avg(y).alias("mean_transformed"),
         F.stddev_pop(y).alias("std_transformed"),
     )
-
-
-def _grid_pass_with(values: DataFrame, group_cols: list[str], lambdas: Column) -> DataFrame:
-    return _grid_pass(values.select(*group_cols, "_x", lambdas.alias("_grid")), group_cols, F.col("_grid"))
