@@ -460,42 +460,3 @@ WITH t AS ({TYPED_LINES_SQL})
        "CAST(NULL AS BIGINT) AS nonpositive_count, CAST(NULL AS DOUBLE) AS nonpositive_pct FROM t")
     for c in _TYPED_ORDER)}
 """
-
-ORACLES = {
-    "null_count_profile": NULL_COUNT_PROFILE_SQL,
-    "last_sold_dates": LAST_SOLD_DATES_SQL,
-    "supplier_monthly_sales": SUPPLIER_MONTHLY_SALES_SQL,
-    "seasonal_deviation_score": SEASONAL_DEVIATION_SCORE_SQL,
-    "inventory_days_and_order_ratio": INVENTORY_DAYS_AND_ORDER_RATIO_SQL,
-    "performance_summary": PERFORMANCE_SUMMARY_SQL,
-    "average_monthly_gross_profit": AVERAGE_MONTHLY_GROSS_PROFIT_SQL,
-    "likely_stockouts": LIKELY_STOCKOUTS_SQL,
-    "negative_roi_high_sellers": NEGATIVE_ROI_HIGH_SELLERS_SQL,
-    "recent_trend_extremes": RECENT_TREND_EXTREMES_SQL,
-    "supplier_roi_without_obsolete": SUPPLIER_ROI_WITHOUT_OBSOLETE_SQL,
-    "brand_most_active_parts": BRAND_MOST_ACTIVE_PARTS_SQL,
-    "top_profit_brands_fewest_obsolete": TOP_PROFIT_BRANDS_FEWEST_OBSOLETE_SQL,
-    "catalog_fitment_coverage": CATALOG_FITMENT_COVERAGE_SQL,
-    "pseudonymise_inventory": PSEUDONYMISE_INVENTORY_SQL,
-    "months_without_sale": MONTHS_WITHOUT_SALE_SQL,
-    "part_number_validation": PART_NUMBER_VALIDATION_SQL,
-    "merge_duplicate_parts": MERGE_DUPLICATE_PARTS_SQL,
-    "ingest_stock_extract": TYPED_LINES_SQL,
-    "clean_stock_extract": CLEANED_SQL,
-    "unit_cost_and_margin": UNIT_COST_AND_MARGIN_SQL,
-    "ytd_financials": YTD_FINANCIALS_SQL,
-    "rolling_sales_per_part": ROLLING_SALES_PER_PART_SQL,
-    "days_of_supply": DAYS_OF_SUPPLY_SQL,
-    "inventory_turnover": INVENTORY_TURNOVER_SQL,
-    "sales_trend_volatility": SALES_TREND_VOLATILITY_SQL,
-    "last_year_volatility": LAST_YEAR_VOLATILITY_SQL,
-    "wide_to_long_sales": WIDE_TO_LONG_SALES_SQL,
-    "store_sales_moving_average": STORE_SALES_MOVING_AVERAGE_SQL,
-    "top_obsolete_cost_brands": TOP_OBSOLETE_COST_BRANDS_SQL,
-    "supplier_order_ranking": SUPPLIER_ORDER_RANKING_SQL,
-    "unsold_six_months": UNSOLD_SIX_MONTHS_SQL,
-    "obsolete_expensive_stock": OBSOLETE_EXPENSIVE_STOCK_SQL,
-    "class_balance": CLASS_BALANCE_SQL,
-    "brand_folding": BRAND_FOLDING_SQL,
-    "part_display_name": PART_DISPLAY_NAME_SQL,
-}

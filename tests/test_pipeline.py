@@ -24,8 +24,8 @@ def test_demand_model_laws(run):
     assert abs(share - 0.3) <= 0.01
     test, train = preds[preds.split == "test"], preds[preds.split == "train"]
     sse = ((test.actual - test.predicted) ** 2).sum()
-    baseline = ((test.actual - train.actual.mean()) ** 2).sum()
-    assert sse < baseline
+    mean_model_sse = ((test.actual - train.actual.mean()) ** 2).sum()
+    assert sse < mean_model_sse
 
 
 def test_attribution_sums_to_log_prediction(spark, run):
