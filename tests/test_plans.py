@@ -44,6 +44,12 @@ def test_cleaning_aggregates_before_the_shuffle(spark, data_dir):
     assert "partial_" in plan and "SinglePartition" not in plan
 
 
+def test_top_k_per_group_limits_before_the_shuffle(spark):
+    df = spark.range(1000).select((F.col("id") % 3).alias("g"), F.col("id").cast("double").alias("v"))
+    plan = _plan(top_k_per_group(df, ["g"], 5, [F.col("v").desc()]))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
 def test_top_k_per_group_with_a_hot_group(spark):
     # One group holds far more than a third of the rows.
     rows = [("hot", i, float((i * 7919) % 1000)) for i in range(3000)] + [("cold", i, float(i)) for i in range(20)]
