@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockline.functions.joins import attach_small
@@ -121,3 +121,45 @@ def fit_yeo_johnson(df: DataFrame, group_cols: list[str], value_col: str, lo: fl
         F.avg(y).alias("mean_transformed"),
         F.stddev_pop(y).alias("std_transformed"),
     )
+
+
+def exact_quantiles(df: DataFrame, group_col: str, value_col: str, probs: list[float],
+                    accuracy: int = 100000) -> DataFrame:
+    """Exact quantiles per group with linear interpolation between order statistics
+    (position (n - 1) p, 0-based), without holding a whole group in one task.
+
+    An approximate quantile brackets each target rank (rank error at most
+    n / accuracy); one aggregation counts the values below each bracket; only
+    the values inside the brackets (about 10 n / accuracy per target) are then
+    ranked exactly.  Returns one row per (group, p) with ``quantile``.
+    """
+    vals = df.select(F.col(group_col).alias("_g"), F.col(value_col).cast("double").alias("_v")).filter(
+        F.col("_v").isNotNull() & ~F.isnan("_v"))
+    margin = 5.0 / accuracy
+    cuts = []
+    for p in probs:
+        cuts += [max(0.0, p - margin), min(1.0, p + margin)]
+    approx = vals.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"),
+                                    F.percentile_approx("_v", cuts, accuracy).alias("_cuts"))
+    brackets = approx.select("_g", "_n", "_cuts", F.posexplode(F.array(*[F.lit(p) for p in probs])).alias(
+        "_pi", "_p")).select(
+        "_g", "_n", "_pi", "_p",
+        # Groups of at most ``accuracy`` values are ranked whole (bounded); larger ones
+        # only inside the bracket, which then spans at least 4 ranks on each side.
+        F.when(F.col("_n") <= accuracy, F.lit(float("-inf")))
+        .otherwise(F.element_at("_cuts", F.col("_pi") * 2 + 1)).alias("_lo"),
+        F.when(F.col("_n") <= accuracy, F.lit(float("inf")))
+        .otherwise(F.element_at("_cuts", F.col("_pi") * 2 + 2)).alias("_hi"),
+    )
+    joined = attach_small(vals, brackets, ["_g"], how="inner")
+    below = joined.groupBy("_g", "_pi").agg(F.sum((F.col("_v") < F.col("_lo")).cast("long")).alias("_below"))
+    inside = joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy("_g", "_pi").orderBy("_v")) - 1)
+    ranked = ranked.join(below, ["_g", "_pi"])
+    pos = (F.col("_n") - 1) * F.col("_p")
+    rank = F.col("_below") + F.col("_r")
+    picks = ranked.filter((rank == F.floor(pos)) | (rank == F.ceil(pos))).groupBy("_g", "_pi", "_p", "_n").agg(
+        F.min("_v").alias("_v1"), F.max("_v").alias("_v2"))
+    frac = (F.col("_n") - 1) * F.col("_p") - F.floor((F.col("_n") - 1) * F.col("_p"))
+    return picks.select(F.col("_g").alias(group_col), F.col("_p").alias("p"),
+                        (F.col("_v1") + frac * (F.col("_v2") - F.col("_v1"))).alias("quantile"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stockline.functions.joins import attach_small
 from stockline.functions.ranking import top_k_per_group
+from stockline.functions.stats import exact_quantiles
 from stockline.operators.reports import first_word
 
 PART_COLUMNS = ["row_id", "name", "category", "part_number", "description", "additional_details", "quantity",
@@ -188,7 +189,8 @@ def domestic_foreign_fit(parts: DataFrame, fits: DataFrame, domestic: list[str]
     both = makes.groupBy("part_number").agg(
         F.max(F.col("value").isin(*dom)).alias("d"), F.max(~F.col("value").isin(*dom)).alias("f")
     ).filter(F.col("d") & F.col("f")).select("part_number")
-    medians = parts.groupBy("category").agg(F.median("price").alias("category_median"))
+    medians = exact_quantiles(parts, "category", "price", [0.5]).select(
+        "category", F.col("quantile").alias("category_median"))
     chosen = attach_small(parts.join(both, ["part_number"], "left_semi"), medians, ["category"], how="inner")
     chosen = chosen.filter(F.col("price") > F.col("category_median"))
     new_price = F.when(F.col("months_no_sale") >= min_months, money(F.col("price") * keep_pct / 100.0)).otherwise(

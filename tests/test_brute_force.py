@@ -62,3 +62,19 @@ def test_supplier_summary_and_histogram_match_pandas(spark, data_dir):
     counts, _ = np.histogram(demand, bins=50, range=(demand.min(), demand.max()))
     assert hist.part_count.sum() == len(demand)
     assert np.abs(hist.part_count.values - counts).sum() <= 2
+
+
+def test_feature_scaling_stats_match_numpy(spark, data_dir):
+    from stockline.operators.learn import DEMAND_FEATURES
+
+    tables = os.path.join(data_dir, "sf0.01")
+    feats = inventory_jobs.part_feature_table(spark, tables).toPandas()
+    feats = feats[feats.months_no_sale < 12]
+    got = assistant_jobs.feature_scaling_stats(spark, tables).toPandas().set_index("feature")
+    for f in DEMAND_FEATURES:
+        v = feats[f].dropna().astype(float).values
+        r = got.loc[f]
+        assert r.row_count == len(v)
+        assert np.allclose([r["min"], r["max"], r["mean"], r.std_pop], [v.min(), v.max(), v.mean(), v.std()],
+                           rtol=1e-9, atol=1e-9)
+        assert np.allclose([r["median"], r.q1, r.q3], np.quantile(v, [0.5, 0.25, 0.75]), rtol=1e-12, atol=1e-12)

@@ -74,3 +74,18 @@ def test_reorder_plan_rules(spark):
     assert out["c"].safety_stock == 0 and out["c"].reorder_point == int(daily[2] * 50)
     assert out["d"].safety_stock == 0 and out["d"].reorder_point == 0
     assert out["e"].safety_stock is None and out["e"].reorder_point is None
+
+
+def test_exact_quantiles_match_numpy(spark):
+    from stockline.functions.stats import exact_quantiles
+
+    rng = np.random.default_rng(1)
+    groups = {"a": rng.normal(size=20001), "b": np.round(rng.gamma(2, 3, size=3000), 2), "c": np.array([5.0]),
+              "d": np.array([1.0, 2.0]), "e": np.array([3.0, 3.0, 3.0, 7.0])}
+    rows = [(g, float(v)) for g, vals in groups.items() for v in vals] + [("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.5, 0.25, 0.75]
+    got = {(r.g, r.p): r.quantile for r in exact_quantiles(df, "g", "v", probs, accuracy=500).collect()}
+    for g, vals in groups.items():
+        for p in probs:
+            assert abs(got[(g, p)] - np.quantile(vals, p)) < 1e-12, (g, p)
