@@ -102,3 +102,16 @@ def test_pseudonymise_round_trip(spark, run):
                        (back.dealer_id == run.cleaned.dealer_id) & (back.part_hash_value == run.cleaned.part_number))
     assert joined.count() == run.cleaned.count()
     assert not math.isnan(rows.count())
+
+
+def test_price_model_beats_the_median(spark, run):
+    preds = assistant_jobs.price_model_training(spark, run.tables_dir).toPandas()
+    assert (preds.predicted_price > 0).all()
+    train, test = preds[preds.split == "train"], preds[preds.split == "test"]
+    assert abs(len(test) / len(preds) - 0.3) <= 0.01
+    mape = (abs(test.price - test.predicted_price) / test.price).mean()
+    median_mape = (abs(test.price - train.price.median()) / test.price).mean()
+    assert mape < median_mape
+    gaps = assistant_jobs.price_gap_outliers(spark, run.tables_dir).toPandas()
+    assert ((gaps.price_diff > 50) & (gaps.months_no_sale > 6)).all()
+    assert np.allclose(gaps.percent_error, gaps.price_diff / gaps.price * 100)
