@@ -73,3 +73,18 @@ def test_align_concat(spark):
     c = spark.createDataFrame([("p2", 0.5, "obsolete")], "k string, demand double, status string")
     got = {r.k: (r.demand, r.status) for r in align_concat([a, b, c], "k").collect()}
     assert got == {"p1": (1.0, "idle"), "p2": (0.5, "obsolete"), "p3": (None, "active")}
+
+
+def test_month_helpers(spark):
+    import datetime as dt
+
+    from stockline.functions.dates import days_in_month, month_end, month_name, month_number
+
+    df = spark.createDataFrame([("Jan", 2024, 2), ("february", 2025, 2), (" DEC ", 2026, 12), ("Janu", 2026, 1),
+                                (None, 2026, 13)], "n string, y int, m int")
+    out = df.select(month_number(F.col("n")).alias("num"), month_end(F.col("y"), F.col("m")).alias("end"),
+                    month_name(F.col("m")).alias("full"), month_name(F.col("m"), full=False).alias("abbr"),
+                    days_in_month(F.col("y"), F.col("m")).alias("days")).collect()
+    assert [r.num for r in out] == [1, 2, 12, None, None]
+    assert out[0].end == dt.date(2024, 2, 29) and out[0].days == 29 and out[1].days == 28
+    assert (out[2].full, out[2].abbr) == ("December", "Dec")
