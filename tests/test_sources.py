@@ -88,3 +88,24 @@ def test_month_helpers(spark):
     assert [r.num for r in out] == [1, 2, 12, None, None]
     assert out[0].end == dt.date(2024, 2, 29) and out[0].days == 29 and out[1].days == 28
     assert (out[2].full, out[2].abbr) == ("December", "Dec")
+
+
+def test_strict_and_lenient_casts(spark, scratch):
+    import pytest as _pytest
+    from pyspark.sql import types as T
+
+    from stockline.sources.csv_export import enforce_schema, read_json_lines, text_to_smallint_strict
+
+    df = spark.createDataFrame([("3",), ("3.0",), ("40000",), ("x",)], "v string")
+    schema = T.StructType([T.StructField("v", T.ShortType()), T.StructField("w", T.DoubleType())])
+    got = [tuple(r) for r in enforce_schema(df, schema).collect()]
+    assert got == [(3, None), (None, None), (None, None), (None, None)]
+    ok = spark.createDataFrame([("2.5",), ("-2.5",)], "v string").select(text_to_smallint_strict(F.col("v")))
+    assert [r[0] for r in ok.collect()] == [3, -3]
+    with _pytest.raises(Exception):
+        df.select(text_to_smallint_strict(F.col("v"))).collect()
+    path = os.path.join(scratch, "rows.json")
+    with open(path, "w") as fh:
+        fh.write('{"v": 1, "w": 2.5}\n{"v": 2}\n')
+    rows = read_json_lines(spark, path, schema).orderBy("v").collect()
+    assert [(r.v, r.w) for r in rows] == [(1, 2.5), (2, None)]
