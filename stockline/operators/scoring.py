@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockline.functions.joins import attach_small
 from stockline.functions.stats import fit_yeo_johnson, normal_cdf, yeo_johnson
-from stockline.operators.learn import DEMAND_FEATURES, RISK_FEATURES, DemandModel, RiskModel
+from stockline.operators.learn import RISK_FEATURES, DemandModel, RiskModel
 
 KEY = ["dealer_id", "part_number"]
 

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from stockline.operators.clean import CLEAN_COLUMNS, clean_extract, duplicate_part_report
 from stockline.operators.ingest import ingest_lines, line_months_without_sale, validate_part_numbers
