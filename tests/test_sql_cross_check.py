@@ -8,7 +8,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from stockline.plans import catalog_jobs
+from stockline.plans import assistant_jobs, catalog_jobs
+from stockline.plans import assistant_sql as asql
 from stockline.plans import catalog_sql as csql
 from stockline.plans import inventory_jobs as jobs
 from stockline.plans import inventory_sql as sql
@@ -123,3 +124,18 @@ def test_catalog_job_matches_sql(spark, data_dir, folder, name):
     expected = _duck(tables).execute(CATALOG_CASES[name]).df()
     got = getattr(catalog_jobs, name)(spark, tables).toPandas()
     _same(expected, got)
+
+
+ASSISTANT_CASES = {
+    "question_text_normalisation": asql.QUESTION_TEXT_NORMALISATION_SQL,
+    "copilot_sql_extraction": asql.COPILOT_SQL_EXTRACTION_SQL,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(ASSISTANT_CASES))
+def test_assistant_job_matches_sql(spark, data_dir, folder, name):
+    tables = os.path.join(data_dir, folder)
+    expected = _duck(tables).execute(ASSISTANT_CASES[name]).df()
+    got = getattr(assistant_jobs, name)(spark, tables).toPandas()
+    _same(expected, got)
