@@ -163,3 +163,34 @@ SELECT url,
        replace(p[7], '+', ' ') AS subcategory, TRY_CAST(p[8] AS BIGINT) AS subcategory_id
 FROM s
 """
+
+CATALOG_LINK_EXTRACTION_SQL = r"""
+WITH ok AS (SELECT page_id, regexp_extract(url, '^[a-zA-Z]+://[^/]*(/[^?#]*)', 1) AS self_path, html
+            FROM catalog_pages WHERE http_status = 200),
+l AS (SELECT DISTINCT page_id, self_path,
+             unnest(regexp_extract_all(html, '<a\s[^>]*?href\s*=\s*["''](/en/catalog/[^"'']*)["'']', 1)) AS href
+      FROM ok)
+SELECT page_id, href, CAST(len(string_split(substr(href, 13), ',')) AS INTEGER) AS level
+FROM l WHERE href <> coalesce(self_path, '')
+"""
+
+CATALOG_LISTING_EXTRACTION_SQL = r"""
+WITH ok AS (SELECT page_id, url, regexp_extract(url, '^[a-zA-Z]+://[^/]*(/[^?#]*)', 1) AS path, html
+            FROM catalog_pages WHERE http_status = 200),
+deep AS (SELECT *, string_split(substr(path, 13), ',') AS p FROM ok
+         WHERE starts_with(path, '/en/catalog/') AND len(string_split(substr(path, 13), ',')) = 8),
+b AS (SELECT page_id, url, p,
+             unnest(regexp_extract_all(html, '(?s)<tbody class="listing-inner">(.*?)</tbody>', 1)) AS block
+      FROM deep),
+v AS (SELECT page_id, url, p,
+             regexp_replace(regexp_extract(block, '(?s)<span class="pn-cell">(.*?)</span>', 1), '^\s+|\s+$', '', 'g')
+                 AS part_number,
+             regexp_replace(regexp_extract(block, '(?s)<span class="desc-cell">(.*?)</span>', 1), '^\s+|\s+$', '',
+                            'g') AS description
+      FROM b)
+SELECT page_id, replace(p[1], '+', ' ') AS make, TRY_CAST(p[2] AS INTEGER) AS year, replace(p[3], '+', ' ') AS model,
+       replace(p[4], '+', ' ') AS engine, TRY_CAST(p[5] AS BIGINT) AS engine_id, replace(p[6], '+', ' ') AS category,
+       replace(p[7], '+', ' ') AS subcategory, TRY_CAST(p[8] AS BIGINT) AS subcategory_id, url, part_number,
+       description
+FROM v WHERE part_number <> '' AND description <> ''
+"""

@@ -70,6 +70,8 @@ CATALOG_CASES = {
     "top_model_parts_per_make": csql.TOP_MODEL_PARTS_PER_MAKE_SQL,
     "markdown_bold_strip": csql.MARKDOWN_BOLD_STRIP_SQL,
     "catalog_url_parse": csql.CATALOG_URL_PARSE_SQL,
+    "catalog_link_extraction": csql.CATALOG_LINK_EXTRACTION_SQL,
+    "catalog_listing_extraction": csql.CATALOG_LISTING_EXTRACTION_SQL,
 }
 
 
