@@ -460,3 +460,20 @@ WITH t AS ({TYPED_LINES_SQL})
        "CAST(NULL AS BIGINT) AS nonpositive_count, CAST(NULL AS DOUBLE) AS nonpositive_pct FROM t")
     for c in _TYPED_ORDER)}
 """
+
+
+REPAIR_ORDER_SOURCING_GAPS_SQL = f"""
+WITH c AS ({CLEANED_SQL}),
+lines AS (SELECT ro_id, dealer_id,
+                 unnest(list_zip(regexp_extract_all(text, '(?s)(\\w+)\\s+(\\d+\\.\\d+)(.*?)(?:\\$\\d+\\.\\d+|\\n)', 1),
+                                 regexp_extract_all(text, '(?s)(\\w+)\\s+(\\d+\\.\\d+)(.*?)(?:\\$\\d+\\.\\d+|\\n)', 3)))
+                     AS z
+          FROM repair_orders),
+kept AS (SELECT ro_id, dealer_id, replace(lower(z[1]), '-', '') AS part_code FROM lines
+         WHERE NOT regexp_full_match(z[1], '[A-Za-z]+')
+           AND regexp_replace(z[2], '^\\s+|\\s+$', '', 'g') <> ''),
+use AS (SELECT dealer_id, part_code, count(DISTINCT ro_id) AS ro_count FROM kept GROUP BY 1, 2),
+stock AS (SELECT dealer_id, replace(part_number, '-', '') AS part_code, sum(quantity) AS on_hand FROM c GROUP BY 1, 2)
+SELECT u.dealer_id, u.part_code, u.ro_count, CAST(coalesce(s.on_hand, 0) AS BIGINT) AS on_hand
+FROM use u LEFT JOIN stock s USING (dealer_id, part_code)
+"""

@@ -51,6 +51,7 @@ CASES = {
     "catalog_fitment_coverage": sql.CATALOG_FITMENT_COVERAGE_SQL,
     "pseudonymise_inventory": sql.PSEUDONYMISE_INVENTORY_SQL,
     "null_count_profile": sql.NULL_COUNT_PROFILE_SQL,
+    "repair_order_sourcing_gaps": sql.REPAIR_ORDER_SOURCING_GAPS_SQL,
 }
 
 
