@@ -477,3 +477,12 @@ stock AS (SELECT dealer_id, replace(part_number, '-', '') AS part_code, sum(quan
 SELECT u.dealer_id, u.part_code, u.ro_count, CAST(coalesce(s.on_hand, 0) AS BIGINT) AS on_hand
 FROM use u LEFT JOIN stock s USING (dealer_id, part_code)
 """
+
+
+PART_LOOKUP_BY_NUMBER_SQL = f"""
+WITH c AS ({CLEANED_SQL}),
+r AS (SELECT DISTINCT ' ' || upper(part_number) || ' ' AS requested FROM c),
+m AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY part_number ORDER BY dealer_id) = 1)
+SELECT r.requested, m.dealer_id, m.part_number, m.description, m.quantity, m.price
+FROM r LEFT JOIN m ON m.part_number = lower(trim(r.requested))
+"""

@@ -52,6 +52,7 @@ CASES = {
     "pseudonymise_inventory": sql.PSEUDONYMISE_INVENTORY_SQL,
     "null_count_profile": sql.NULL_COUNT_PROFILE_SQL,
     "repair_order_sourcing_gaps": sql.REPAIR_ORDER_SOURCING_GAPS_SQL,
+    "part_lookup_by_number": sql.PART_LOOKUP_BY_NUMBER_SQL,
 }
 
 
