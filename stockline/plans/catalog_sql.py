@@ -194,3 +194,44 @@ SELECT page_id, replace(p[1], '+', ' ') AS make, TRY_CAST(p[2] AS INTEGER) AS ye
        description
 FROM v WHERE part_number <> '' AND description <> ''
 """
+
+FITMENT_SHEET_STAR_SQL = r"""
+WITH s AS (SELECT * FROM fitment_sheet WHERE part_number IS NOT NULL AND part_number <> '' AND part_number <> 'Unknown'),
+ln AS (SELECT row_id, unnest(CASE WHEN fitment IS NOT NULL AND brand IS NOT NULL
+                                  THEN string_split(fitment, chr(10)) ELSE [] END) AS line, brand
+       FROM s),
+parsed AS (SELECT row_id, line,
+                  regexp_replace(regexp_replace(line, '\b(20\d{2}(?:-20\d{2})?)\b', '', 'g'), '^\s+|\s+$', '', 'g') AS nl,
+                  brand FROM ln),
+models AS (SELECT row_id,
+                  regexp_replace(replace(CASE WHEN contains(lower(nl), lower(brand))
+                                              THEN regexp_replace(replace(nl, brand, ''), '^\s+|\s+$', '', 'g')
+                                              ELSE nl END, '-', ''), '^\s+|\s+$', '', 'g') AS model
+           FROM parsed),
+ym AS (SELECT row_id, unnest(regexp_extract_all(line, '\b(20\d{2}(?:-20\d{2})?)\b', 1)) AS tok FROM ln),
+yrs AS (SELECT row_id, CASE WHEN contains(tok, '-') THEN CAST(y AS VARCHAR) ELSE tok END AS year
+        FROM ym, unnest(CASE WHEN contains(tok, '-')
+                             THEN generate_series(CAST(split_part(tok, '-', 1) AS BIGINT),
+                                                  CAST(split_part(tok, '-', 2) AS BIGINT))
+                             ELSE [0] END) AS g(y)),
+has_years AS (SELECT DISTINCT row_id FROM ym),
+has_models AS (SELECT DISTINCT row_id FROM models WHERE model <> ''),
+m_all AS (SELECT row_id, model FROM models WHERE model <> ''
+          UNION ALL SELECT row_id, 'Various' FROM s WHERE row_id NOT IN (SELECT row_id FROM has_models)),
+y_all AS (SELECT row_id, year FROM yrs
+          UNION ALL SELECT row_id, 'Various' FROM s WHERE row_id NOT IN (SELECT row_id FROM has_years)),
+title AS (SELECT row_id, model,
+                 array_to_string(list_transform(regexp_extract_all(model, '([A-Za-z]+|[^A-Za-z]+)', 1),
+                     lambda t: upper(substr(t, 1, 1)) || lower(substr(t, 2))), '') AS model_t
+          FROM m_all)
+SELECT DISTINCT s.part_number,
+       upper(substr(s.name, 1, 1)) || lower(substr(s.name, 2)) AS name,
+       CASE WHEN s.brand IS NOT NULL THEN array_to_string(list_transform(
+           regexp_extract_all(s.brand, '([A-Za-z]+|[^A-Za-z]+)', 1),
+           lambda t: upper(substr(t, 1, 1)) || lower(substr(t, 2))), '') END AS brand,
+       s.msrp_price AS price, s.quantity, s.brand AS make, t.model_t AS model, y.year,
+       regexp_replace(concat_ws(' ', coalesce(s.notes, s.name), s.name, s.additional_notes), '^\s+|\s+$', '', 'g')
+           AS description,
+       s.photos
+FROM s JOIN title t USING (row_id) JOIN y_all y USING (row_id)
+"""

@@ -74,6 +74,7 @@ CATALOG_CASES = {
     "catalog_url_parse": csql.CATALOG_URL_PARSE_SQL,
     "catalog_link_extraction": csql.CATALOG_LINK_EXTRACTION_SQL,
     "catalog_listing_extraction": csql.CATALOG_LISTING_EXTRACTION_SQL,
+    "fitment_sheet_star": csql.FITMENT_SHEET_STAR_SQL,
 }
 
 
