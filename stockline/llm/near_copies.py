@@ -146,10 +146,13 @@ def similar_groups(texts: DataFrame, sketched: DataFrame, match: Matcher, percen
                .where("size > 1").groupBy("size", "first", "who").agg(F.min("bucket").alias("bucket"))
                .withColumn("blocks", F.ceil(F.col("size") / block_rows)))
     placed = materialize(members.join(buckets, "bucket"), new_workspace(sketched.sparkSession, "buckets"))
+    # Only members' texts are compared, so they are set aside once.
+    held = materialize(texts.select("id", "text").join(placed.select("id").distinct(), "id", "left_semi"),
+                       new_workspace(sketched.sparkSession, "texts"))
     home = F.expr("pmod(xxhash64(id, bucket), blocks)")
     every = F.expr("sequence(0L, blocks - 1)")
     spread = placed.withColumn("block", F.explode(F.when(F.col("id") == F.col("first"), every).otherwise(F.array(home))))
-    links = _compare(spread.withColumn("mark", F.xxhash64("id")), texts, match, percent).distinct().checkpoint()
+    links = _compare(spread.withColumn("mark", F.xxhash64("id")), held, match, percent).distinct().checkpoint()
     components = connected_components(links)
     split = placed.where("blocks > 1")
     if not split.isEmpty():
@@ -160,7 +163,7 @@ def similar_groups(texts: DataFrame, sketched: DataFrame, match: Matcher, percen
                    .agg(F.max_by("mark", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1"))
         roaming = marked.join(largest, "bucket").withColumn(
             "block", F.explode(F.when(F.col("mark") == F.col("main"), F.array(home)).otherwise(every)))
-        more = _compare(roaming, texts, match, percent).distinct()
+        more = _compare(roaming, held, match, percent).distinct()
         components = connected_components(links.union(more))
     named = (classes.join(components.withColumnRenamed("node", "id"), "id", "left")
              .where("copies > 1 or component is not null")
