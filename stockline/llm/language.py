@@ -145,6 +145,20 @@ def _scores(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.n
     return _softmax(logits / np.maximum(counts, 1)[:, None] + model.bias)
 
 
+def _identify(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index of each text's language (the number of languages for none), score, whether accepted."""
+    data, offsets = text_bytes(texts)
+    letters = np.r_[0, np.cumsum(_ASCII_LETTER[data])]
+    known = letters[offsets[1:]] > letters[offsets[:-1]]
+    for i in np.flatnonzero(~known).tolist():
+        known[i] = any(c.isalpha() for c in data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace"))
+    best, score = np.full(len(known), len(model.languages)), np.zeros(len(known))
+    if model.languages and len(known):
+        scores = _scores(model, data, offsets)
+        best[known], score[known] = scores.argmax(1)[known], scores.max(1)[known]
+    return best, score, (best < len(model.languages)) & (score >= model.threshold)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Language of each text of `docs` (columns `doc_id`, `text`).
 
@@ -156,16 +170,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            letters = np.r_[0, np.cumsum(_ASCII_LETTER[data])]
-            known = letters[offsets[1:]] > letters[offsets[:-1]]
-            for i in np.flatnonzero(~known).tolist():
-                known[i] = any(c.isalpha() for c in data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace"))
-            best, score = np.full(len(known), len(model.languages)), np.zeros(len(known))
-            if model.languages and len(known):
-                scores = _scores(model, data, offsets)
-                best[known], score[known] = scores.argmax(1)[known], scores.max(1)[known]
-            accepted = (best < len(model.languages)) & (score >= model.threshold)
+            best, score, accepted = _identify(batch.column("text"), model)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score), pa.array(accepted)],
                 names=["doc_id", "lang_pred", "score", "accepted"])
@@ -174,6 +179,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, accepted boolean")
 
 
+def drop_rejected(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents whose language the model accepts, all columns as they were."""
+
+    def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_identify(batch.column("text"), model)[2]))
+
+    return docs.mapInArrow(accepted, docs.schema)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every row of `documents`; a quarter of them is never learned from."""
     docs = read_table(spark, tables_dir, "documents")

@@ -30,6 +30,12 @@ def join_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
 
 
+def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """One document of each group of near copies, that of the smallest doc_id; all columns as they were."""
+    dropped = join_near_copies(docs, percent).where("component_id <> doc_id").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-copy component of every row of `documents`."""
     return join_near_copies(read_table(spark, tables_dir, "documents"))

@@ -34,19 +34,17 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def _byte_values(fold_case: bool) -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=np.uint64))
-    values = values[LOWER] if fold_case else values
-    values[IS_SPACE] = 0
-    return values
-
-
-_FOLDED, _EXACT = _byte_values(True), _byte_values(False)
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+#: Hash value of each byte, 0 for those that separate words.
+EXACT_WORDS = np.where(IS_SPACE, np.uint64(0), BYTE_VALUES)
+FOLDED_WORDS = np.where(IS_SPACE, np.uint64(0), BYTE_VALUES[LOWER])
+#: Words of letters alone: digits and signs separate too.
+LETTER_WORDS = np.where((LOWER >= 97) & (LOWER <= 122) | (LOWER >= 128), BYTE_VALUES[LOWER], np.uint64(0))
 _STEP = mix(np.arange(1001, 1065, dtype=np.uint64)) | np.uint64(1)
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     global _powers
     if len(_powers[0]) < size:
@@ -91,12 +89,12 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = FOLDED_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and first byte of every word, and the index of each text's first word.
 
-    The third array has one entry more than there are texts.
+    The third array has one entry more than there are texts. `values` says which
+    bytes make words and which count as equal.
     """
-    values = _FOLDED if fold_case else _EXACT
     hashes, begins = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for start, stop in _pieces(data, offsets):
         value = values[data[start:stop]]
@@ -107,7 +105,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -
         first[borders] = inside[borders]
         at = np.flatnonzero(first)
         if len(at):
-            power, inverse = _power_tables(stop - start)
+            power, inverse = power_tables(stop - start)
             value *= power[:stop - start]
             hashes.append(mix(np.add.reduceat(value, at) * inverse[at]))
             begins.append(at + start)
