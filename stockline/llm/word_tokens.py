@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
+from typing import Any
 
 import numpy as np
 
@@ -48,42 +49,60 @@ class WordTokens:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix:
             self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.plain = self._for_plain_words(definition)
         self.known: dict[bytes, bytes] = {}
         parts = self._encode([w.decode() for w in _PROBE.encode().split()])
         if b"".join(parts) != self._encode([_PROBE])[0]:
             raise ValueError("this tokenizer's tokens depend on white space; its texts can't be encoded word by word")
 
+    def _for_plain_words(self, definition: str) -> Any:
+        """The same model without text clean-up, for lower-case ASCII words; None if ids differ."""
+        from tokenizers import Tokenizer
+
+        parts = json.loads(definition) | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}
+        plain = Tokenizer.from_str(json.dumps(parts))
+        probe = "a quick brown foxes jumped overlazydogs xqzjk"
+        same = [t.encode(x, add_special_tokens=False).ids for t, x in ((plain, probe), (self.tokenizer, probe.title()))]
+        return plain if same[0] == same[1] else None
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
     def _learn(self, words: Iterable[bytes]) -> None:
         """Words of letters are encoded many at a time: each ends in one end-of-word token."""
-        plain: dict[str, None] = {}
         ended, other = [], []
+        plain: dict[str, None] = {}
+        accented: dict[str, None] = {}
         for word in words:
             text = word.decode("utf-8", "replace")
             core = text.rstrip(_ENDINGS)
-            if core and core.lower().isalpha() and core.isalpha():
-                plain[core] = None
-                if len(core) < len(text):
-                    ended.append((word, core.encode(), text[len(core):]))
-            else:
+            if not (core.isalpha() and core.lower().isalpha()):
                 other.append((word, text))
-        cores = [c for c in plain if c.encode() not in self.known]
-        for start in range(0, len(cores), 500):
-            some = cores[start:start + 500]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, self.dtype)
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(some) and ends[-1] == len(ids):
-                pieces = [ids[a:b].tobytes() for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+                continue
+            if self.plain and core.isascii():
+                core = core.lower()
+                plain[core] = None
             else:
-                pieces = self._encode(some)
-            self.known.update(zip((c.encode() for c in some), pieces, strict=True))
-        other += [(tail.encode(), tail) for tail in {tail for _, _, tail in ended} if tail.encode() not in self.known]
+                accented[core] = None
+            ended.append((word, core.encode(), text[len(core):].encode()))
+        for tokenizer, cores in ((self.plain, plain), (self.tokenizer, accented)):
+            new = [c for c in cores if c.encode() not in self.known]
+            for start in range(0, len(new), 500):
+                some = new[start:start + 500]
+                ids = np.array(tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, self.dtype)
+                ends = np.flatnonzero(self.ends_word[ids]) + 1
+                if len(ends) == len(some) and ends[-1] == len(ids):
+                    whole, width = ids.tobytes(), self.dtype.itemsize
+                    ends = (ends * width).tolist()
+                    pieces = [whole[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+                else:
+                    pieces = self._encode(some)
+                self.known.update(zip((c.encode() for c in some), pieces, strict=True))
+        other += [(tail, tail.decode()) for tail in {tail for _, _, tail in ended} if tail and tail not in self.known]
         self.known.update(zip((w for w, _ in other), self._encode([t for _, t in other]), strict=True))
         for word, core, tail in ended:
-            self.known[word] = self.known[core] + self.known[tail.encode()]
+            self.known[word] = self.known[core] + self.known[tail] if tail else self.known[core]
 
     def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
         """Ids of each text as bytes of `dtype`; null is empty."""
