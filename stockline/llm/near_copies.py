@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockline.llm.components import connected_components
+from stockline.llm.membership import likely_members
 from stockline.llm.text_arrays import mix, shingle_sets
 from stockline.session import new_workspace
 from stockline.sources.tables import materialize
@@ -45,43 +46,44 @@ def tune_bands(percent: int, miss: float, unlike: float = 0.3, collide: float =
     return next((b for b in options if 1 - (1 - unlike ** b.rows) ** b.count <= collide), options[-1])
 
 
-def sketches(texts: DataFrame, bands: Bands, least: int = 1) -> DataFrame:
-    """For each (id, text): set size, bytes, a 128-bit digest of the set, bucket keys.
+def sketch_schema(kind: T.DataType) -> T.StructType:
+    """Columns of a sketch whose ids are of type `kind`."""
+    longs = [T.StructField(name, T.LongType()) for name in ("n_shingles", "set_a", "set_b")]
+    return T.StructType([T.StructField("id", kind), *longs, T.StructField("keys", T.ArrayType(T.LongType()))])
 
-    Texts with fewer than `least` shingles keep their row but get no keys.
-    """
+
+def sketch_rows(ids: pa.Array, sets: list[np.ndarray], bands: Bands) -> pa.RecordBatch:
+    """Set size, a 128-bit digest and bucket keys of each shingle set; an empty set has no keys."""
     factors = np.random.default_rng(7).integers(0, 1 << 32, (bands.count, bands.rows), np.uint32) | np.uint32(1)
-    kind = texts.schema["id"].dataType
+    sizes = np.array([len(s) for s in sets], np.int64)
+    full = np.flatnonzero(sizes)
+    digests = np.zeros((2, len(sets)), np.uint64)
+    keys = np.zeros((len(full), bands.count), np.uint64)
+    if len(full):
+        flat = np.concatenate([sets[i] for i in full])
+        first = np.cumsum(sizes[full]) - sizes[full]
+        digests[:, full] = np.add.reduceat(flat, first), np.add.reduceat(mix(flat), first)
+        short = (flat >> np.uint64(32)).astype(np.uint32)
+        for band, row in enumerate(factors):
+            key = np.full(len(full), band + 1, np.uint64)
+            for factor in row:
+                key = mix(key + np.minimum.reduceat(short * factor, first))
+            keys[:, band] = key
+    ends = np.r_[0, np.cumsum((sizes > 0) * bands.count)].astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [ids, pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digests),
+         pa.ListArray.from_arrays(ends, pa.array(keys.ravel().view(np.int64)))],
+        names=["id", "n_shingles", "set_a", "set_b", "keys"])
+
+
+def sketches(texts: DataFrame, bands: Bands) -> DataFrame:
+    """Sketch of the word shingles of each (id, text)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column("text")))
-            sizes = np.array([len(s) for s in sets], np.int64)
-            full = np.flatnonzero(sizes)
-            digests = np.zeros((2, len(sets)), np.uint64)
-            keys = np.zeros((len(sets), bands.count), np.uint64)
-            if len(full):
-                flat = np.concatenate([sets[i] for i in full])
-                first = np.cumsum(sizes[full]) - sizes[full]
-                digests[:, full] = np.add.reduceat(flat, first), np.add.reduceat(mix(flat), first)
-                short = (flat >> np.uint64(32)).astype(np.uint32)
-                for band, row in enumerate(factors):
-                    key = np.full(len(full), band + 1, np.uint64)
-                    for factor in row:
-                        key = mix(key + np.minimum.reduceat(short * factor, first))
-                    keys[full, band] = key
-            counts = np.where(sizes >= max(1, least), bands.count, 0)
-            lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32),
-                                             pa.array(keys[counts > 0].ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes), pa.array(digests[0].view(np.int64)),
-                 pa.array(digests[1].view(np.int64)), lists],
-                names=["id", "n_shingles", "set_a", "set_b", "keys"])
-
-    schema = T.StructType([T.StructField("id", kind), T.StructField("n_shingles", T.LongType()),
-                           T.StructField("set_a", T.LongType()), T.StructField("set_b", T.LongType()),
-                           T.StructField("keys", T.ArrayType(T.LongType()))])
-    return texts.select("id", "text").mapInArrow(sketch, schema)
+            yield sketch_rows(batch.column("id"), list(shingle_sets(batch.column("text"))), bands)
+
+    return texts.select("id", "text").mapInArrow(sketch, sketch_schema(texts.schema["id"].dataType))
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -147,7 +149,8 @@ def similar_groups(texts: DataFrame, sketched: DataFrame, match: Matcher, percen
                .withColumn("blocks", F.ceil(F.col("size") / block_rows)))
     placed = materialize(members.join(buckets, "bucket"), new_workspace(sketched.sparkSession, "buckets"))
     # Only members' texts are compared, so they are set aside once.
-    held = materialize(texts.select("id", "text").join(placed.select("id").distinct(), "id", "left_semi"),
+    wanted = placed.select("id").distinct()
+    held = materialize(likely_members(texts.select("id", "text"), "id", wanted).join(wanted.hint("merge"), "id", "left_semi"),
                        new_workspace(sketched.sparkSession, "texts"))
     home = F.expr("pmod(xxhash64(id, bucket), blocks)")
     every = F.expr("sequence(0L, blocks - 1)")
