@@ -15,9 +15,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stockline.llm.text_arrays import IS_SPACE, text_bytes, window_hashes, word_hashes
+from stockline.llm.labelled_sample import labelled_texts
+from stockline.llm.text_arrays import EXACT_WORDS, IS_SPACE, text_bytes, window_hashes, word_hashes
 from stockline.sources.tables import read_table
 
 #: Documents to learn from for each quality label, and the most characters of one.
@@ -131,17 +131,15 @@ def fit_line_model(lines: Lines, labels: np.ndarray, rounds: int = 150) -> LineM
     return LineModel(weights, transitions)
 
 
-def learn_line_model(labelled: DataFrame, per_label: int = TEXTS_PER_LABEL) -> LineModel:
-    """Train on the columns `text` and `quality` (1 good, 0 poor); nulls are left out.
+def learn_line_model(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL) -> LineModel:
+    """Train on texts of `docs` with the `quality` (1 good, 0 poor) that `labels` gives them.
 
     Each line takes its text's label. Without texts of both labels every line
     counts as content.
     """
-    rows = labelled.where(f"quality in (0, 1) and length(text) between 1 and {LEARN_CHARS}").select("quality", "text")
-    counts = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
-    if len(counts) < 2:
+    sample = labelled_texts(docs, labels.where("quality in (0, 1)"), "quality", per_label, LEARN_CHARS)
+    if len({r.quality for r in sample}) < 2:
         return LineModel(np.eye(9)[0], np.zeros((2, 2)))
-    sample = rows.sampleBy("quality", {k: min(1.0, per_label / n) for k, n in counts.items()}, seed=3).collect()
     data, offsets = text_bytes(pa.array([r.text for r in sample]))
     lines = _lines(data, offsets, word_hashes(data, offsets)[1])
     return fit_line_model(lines, np.repeat([r.quality for r in sample], np.diff(lines.first)))
@@ -177,7 +175,7 @@ def judge_documents(docs: DataFrame, model: LineModel, content_share: float = CO
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
-            hashes, begins, first = word_hashes(data, offsets, fold_case=False)
+            hashes, begins, first = word_hashes(data, offsets, EXACT_WORDS)
             n_words = np.diff(first)
             lines = _lines(data, offsets, begins)
             content = np.r_[0, np.cumsum(np.where(decode_lines(lines, model), lines.words, 0))]
@@ -213,5 +211,4 @@ def _sums(table: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarra
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality verdict for every row of `documents`, learned from its labelled rows."""
     docs = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality"))
-    return judge_documents(docs, learn_line_model(docs.join(labels, "doc_id")))
+    return judge_documents(docs, learn_line_model(docs, read_table(spark, tables_dir, "labels")))
