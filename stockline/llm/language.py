@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockline.llm.text_arrays import LOWER, text_bytes
+from stockline.llm.text_arrays import LOWER, small_batches, text_bytes
 from stockline.sources.tables import read_table
 
 #: Texts to learn from for each language, and the most characters of such a text.
@@ -169,7 +169,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)
-        for batch in batches:
+        for batch in small_batches(batches):
             best, score, accepted = _identify(batch.column("text"), model)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score), pa.array(accepted)],
@@ -183,7 +183,7 @@ def drop_rejected(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents whose language the model accepts, all columns as they were."""
 
     def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array(_identify(batch.column("text"), model)[2]))
 
     return docs.mapInArrow(accepted, docs.schema)

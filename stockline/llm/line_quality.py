@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stockline.llm.labelled_sample import labelled_texts
-from stockline.llm.text_arrays import EXACT_WORDS, IS_SPACE, text_bytes, window_hashes, word_hashes
+from stockline.llm.text_arrays import EXACT_WORDS, IS_SPACE, small_batches, text_bytes, window_hashes, word_hashes
 from stockline.sources.tables import read_table
 
 #: Documents to learn from for each quality label, and the most characters of one.
@@ -173,7 +173,7 @@ def judge_documents(docs: DataFrame, model: LineModel, content_share: float = CO
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, offsets = text_bytes(batch.column("text"))
             hashes, begins, first = word_hashes(data, offsets, EXACT_WORDS)
             n_words = np.diff(first)

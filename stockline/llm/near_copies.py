@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from stockline.llm.components import connected_components
 from stockline.llm.membership import likely_members
-from stockline.llm.text_arrays import mix, shingle_sets
+from stockline.llm.text_arrays import mix, shingle_sets, small_batches
 from stockline.session import new_workspace
 from stockline.sources.tables import materialize
 
@@ -80,7 +80,7 @@ def sketches(texts: DataFrame, bands: Bands) -> DataFrame:
     """Sketch of the word shingles of each (id, text)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield sketch_rows(batch.column("id"), list(shingle_sets(batch.column("text"))), bands)
 
     return texts.select("id", "text").mapInArrow(sketch, sketch_schema(texts.schema["id"].dataType))
@@ -150,7 +150,7 @@ def similar_groups(texts: DataFrame, sketched: DataFrame, match: Matcher, percen
     placed = materialize(members.join(buckets, "bucket"), new_workspace(sketched.sparkSession, "buckets"))
     # Only members' texts are compared, so they are set aside once.
     wanted = placed.select("id").distinct()
-    held = materialize(likely_members(texts.select("id", "text"), "id", wanted).join(wanted.hint("merge"), "id", "left_semi"),
+    held = materialize(likely_members(texts.select("id", "text"), "id", wanted).join(wanted.hint("merge"), "id"),
                        new_workspace(sketched.sparkSession, "texts"))
     home = F.expr("pmod(xxhash64(id, bucket), blocks)")
     every = F.expr("sequence(0L, blocks - 1)")

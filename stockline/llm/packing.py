@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockline.llm.text_arrays import text_bytes
+from stockline.llm.text_arrays import small_batches, text_bytes
 from stockline.llm.word_tokens import read_tokenizer, tokenizer_path, word_tokens
 from stockline.session import new_workspace
 from stockline.sources.tables import materialize, read_table
@@ -33,7 +33,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = END_OF_DOCUM
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = word_tokens(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], encoder.dtype).tobytes()
-        for batch in batches:
+        for batch in small_batches(batches):
             data, offsets = text_bytes(batch.column("text"))
             texts = (data[a:b].tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True))
             for start, ids in _some(ids + end for ids in encoder.encode(texts)):

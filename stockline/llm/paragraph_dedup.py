@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockline.llm.near_copies import Bands, similar_groups, sketch_rows, sketch_schema, tune_bands
-from stockline.llm.text_arrays import text_bytes, window_hashes, word_hashes
+from stockline.llm.text_arrays import small_batches, text_bytes, window_hashes, word_hashes
 from stockline.session import new_workspace
 from stockline.sources.tables import materialize, read_table
 
@@ -53,7 +53,7 @@ def paragraph_sketches(docs: DataFrame, bands: Bands, least_words: int = LEAST_W
     kind = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("line", T.IntegerType())])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, offsets = text_bytes(batch.column("text"))
             hashes, begins, _ = word_hashes(data, offsets)
             windows = window_hashes(hashes, width)
@@ -102,7 +102,7 @@ def drop_repeated_paragraphs(docs: DataFrame, percent: int = 80, least_words: in
     schema = docs.schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column("text").to_pylist()
             keep = np.ones(len(texts), bool)
             for i, lines in enumerate(batch.column("_removed_lines").to_pylist()):

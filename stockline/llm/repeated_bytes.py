@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stockline.llm.membership import likely_members
 from stockline.llm.near_copies import sorted_groups
 from stockline.llm.suffix_order import common_prefixes, suffix_order
-from stockline.llm.text_arrays import BYTE_VALUES, mix, power_tables, text_bytes
+from stockline.llm.text_arrays import BYTE_VALUES, mix, power_tables, small_batches, text_bytes
 from stockline.session import new_workspace
 from stockline.sources.tables import materialize, read_table
 
@@ -62,7 +62,7 @@ def find_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, start, windows, anchor, content) of all stretches of all texts."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, offsets = text_bytes(batch.column("text"))
             rows, parts = [], []
             for row in np.flatnonzero(np.diff(offsets) >= length).tolist():
@@ -172,7 +172,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
              .agg(F.collect_list(F.struct("anchor", "content", "members", "at.start", "at.windows")).alias("stretches")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, offsets = text_bytes(batch.column("text"))
             for begin, rows in zip(offsets.tolist(), batch.column("stretches"), strict=False):
                 rows = rows.as_py()
@@ -206,7 +206,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spans = find_repeats(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, offsets = text_bytes(batch.column("text"))
             removed, runs, kept = [], [], []
             for a, b, spans in zip(offsets[:-1].tolist(), offsets[1:].tolist(), batch.column("spans"), strict=True):

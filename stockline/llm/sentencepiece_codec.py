@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockline.llm.text_arrays import small_batches
 from stockline.llm.word_tokens import KNOWN_WORDS, tokenizer_path
 from stockline.sources.tables import read_table
 
@@ -209,7 +210,7 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
-        for batch in batches:
+        for batch in small_batches(batches):
             start = 0
             for texts in _slices([text or "" for text in batch.column("text").to_pylist()]):
                 ids = codec.encode(texts)

@@ -8,7 +8,7 @@ long text needs no more memory than many short ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +68,18 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], size: int = 4 * PIECE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose column `text` has about `size` bytes, or one row."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of about PIECE bytes that cut no word."""
     start, end = 0, len(data)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from stockline.llm.text_arrays import text_bytes
+from stockline.llm.text_arrays import small_batches, text_bytes
 from stockline.llm.word_tokens import WordTokens, read_tokenizer, tokenizer_path, word_tokens
 from stockline.sources.tables import read_table
 
@@ -69,7 +69,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = LIMIT, chunk: int
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokens(tokenizer)
-        for batch in batches:
+        for batch in small_batches(batches):
             data, offsets = text_bytes(batch.column("text"))
             sizes = np.diff(offsets)
             texts = [data[a:b].tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockline.llm.labelled_sample import labelled_texts
-from stockline.llm.text_arrays import LETTER_WORDS, LOWER, mix, text_bytes, word_hashes
+from stockline.llm.text_arrays import LETTER_WORDS, LOWER, mix, small_batches, text_bytes, word_hashes
 from stockline.sources.tables import read_table
 
 #: Texts to learn from for each label, and the most characters of such a text.
@@ -146,7 +146,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             words, stems, first = _buckets(*text_bytes(batch.column("text")))
             sums = np.r_[0, np.cumsum(model.weights[words] + model.weights[stems])]
             total = (sums[first[1:]] - sums[first[:-1]]) / np.sqrt(np.maximum(np.diff(first), 1)) + model.bias
