@@ -1,27 +1,23 @@
-"""Join helpers with explicit size bounds."""
+"""Join helpers that hold at any size of their sides."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side (rows) we are willing to ship to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+from stockline.session import new_workspace
+from stockline.sources.tables import materialize
 
 
-def attach_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "left",
-                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a (usually) small side, broadcasting it only after checking its size.
+def attach_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "left") -> DataFrame:
+    """Join a (usually) small side without assuming that it is small.
 
-    The small side is first checkpointed to the shared checkpoint folder, so
-    its row count is exact and the join does not recompute it.  Within the
-    bound it is broadcast (no shuffle of ``big``); beyond it the join falls
-    back to a shuffle join, where adaptive execution splits skewed keys.
+    The small side is written once, so Spark knows its size in bytes. Below
+    ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and ``big`` isn't
+    shuffled; above it a shuffle join runs, whose skewed keys adaptive
+    execution splits.
     """
-    small = small.checkpoint(eager=True)
-    rows = small.count()
-    side = F.broadcast(small) if rows <= max_rows else small
-    return big.join(side, on, how)
+    return big.join(materialize(small, new_workspace(small.sparkSession, "small")), on, how)
 
 
 def align_concat(frames: list[DataFrame], key: str) -> DataFrame:

@@ -91,7 +91,9 @@ def _grid_pass(values: DataFrame, group_cols: list[str], center: Column, step: f
         F.var_pop(y).alias("v"),
         F.sum(F.signum(x) * F.log1p(F.abs(x))).alias("s"),
     )
-    llf = -F.col("n") / 2.0 * F.log(F.col("v")) + (F.col("lam") - 1.0) * F.col("s")
+    # Equal values have no spread at any power; the smallest candidate distance from 1 (no change) wins.
+    spread = F.when(F.col("v") > 0, -F.col("n") / 2.0 * F.log(F.col("v")) + (F.col("lam") - 1.0) * F.col("s"))
+    llf = F.coalesce(spread, -F.abs(F.col("lam") - 1.0))
     return per_lambda.withColumn("llf", llf).groupBy(*group_cols).agg(F.max_by("lam", "llf").alias("_center"))
 
 
@@ -124,42 +126,43 @@ def fit_yeo_johnson(df: DataFrame, group_cols: list[str], value_col: str, lo: fl
 
 
 def exact_quantiles(df: DataFrame, group_col: str, value_col: str, probs: list[float],
-                    accuracy: int = 100000) -> DataFrame:
+                    accuracy: int = 10000) -> DataFrame:
     """Exact quantiles per group with linear interpolation between order statistics
-    (position (n - 1) p, 0-based), without holding a whole group in one task.
+    (position (n - 1) p, 0-based). Returns one row per (group, p) with ``quantile``.
 
-    An approximate quantile brackets each target rank (rank error at most
-    n / accuracy); one aggregation counts the values below each bracket; only
-    the values inside the brackets (about 10 n / accuracy per target) are then
-    ranked exactly.  Returns one row per (group, p) with ``quantile``.
+    Equal values are counted first, so a value that fills a whole group is one
+    row. An approximate quantile then brackets each target (its rank error is at
+    most n / accuracy), and only the distinct values inside the bracket are put
+    in order. One aggregation gives what lies below the bracket and the nearest
+    value on each side of it.
     """
-    vals = df.select(F.col(group_col).alias("_g"), F.col(value_col).cast("double").alias("_v")).filter(
+    values = df.select(F.col(group_col).alias("_g"), F.col(value_col).cast("double").alias("_v")).filter(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
-    margin = 5.0 / accuracy
-    cuts = []
-    for p in probs:
-        cuts += [max(0.0, p - margin), min(1.0, p + margin)]
-    approx = vals.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"),
-                                    F.percentile_approx("_v", cuts, accuracy).alias("_cuts"))
-    brackets = approx.select("_g", "_n", "_cuts", F.posexplode(F.array(*[F.lit(p) for p in probs])).alias(
-        "_pi", "_p")).select(
-        "_g", "_n", "_pi", "_p",
-        # Groups of at most ``accuracy`` values are ranked whole (bounded); larger ones
-        # only inside the bracket, which then spans at least 4 ranks on each side.
-        F.when(F.col("_n") <= accuracy, F.lit(float("-inf")))
-        .otherwise(F.element_at("_cuts", F.col("_pi") * 2 + 1)).alias("_lo"),
-        F.when(F.col("_n") <= accuracy, F.lit(float("inf")))
-        .otherwise(F.element_at("_cuts", F.col("_pi") * 2 + 2)).alias("_hi"),
-    )
-    joined = attach_small(vals, brackets, ["_g"], how="inner")
-    below = joined.groupBy("_g", "_pi").agg(F.sum((F.col("_v") < F.col("_lo")).cast("long")).alias("_below"))
-    inside = joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy("_g", "_pi").orderBy("_v")) - 1)
-    ranked = ranked.join(below, ["_g", "_pi"])
-    pos = (F.col("_n") - 1) * F.col("_p")
-    rank = F.col("_below") + F.col("_r")
-    picks = ranked.filter((rank == F.floor(pos)) | (rank == F.ceil(pos))).groupBy("_g", "_pi", "_p", "_n").agg(
-        F.min("_v").alias("_v1"), F.max("_v").alias("_v2"))
-    frac = (F.col("_n") - 1) * F.col("_p") - F.floor((F.col("_n") - 1) * F.col("_p"))
-    return picks.select(F.col("_g").alias(group_col), F.col("_p").alias("p"),
-                        (F.col("_v1") + frac * (F.col("_v2") - F.col("_v1"))).alias("quantile"))
+    counts = values.groupBy("_g", "_v").agg(F.count("*").alias("_c"))
+    margin = 3.0 / accuracy
+    cuts = [min(1.0, max(0.0, p + side)) for p in probs for side in (-margin, margin)]
+    targets = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.col("_cuts")[2 * i].alias("lo"), F.col("_cuts")[2 * i + 1].alias("hi"))
+                        for i, p in enumerate(probs)])
+    brackets = (values.groupBy("_g").agg(F.count("*").alias("_n"), F.percentile_approx("_v", cuts, accuracy).alias("_cuts"))
+                .select("_g", "_n", F.inline(targets)))
+    placed = attach_small(counts, brackets, ["_g"], how="inner")
+    v, below, above = F.col("_v"), F.col("_v") < F.col("lo"), F.col("_v") > F.col("hi")
+    around = placed.groupBy("_g", "p").agg(
+        F.sum(F.when(below, F.col("_c")).otherwise(0)).alias("_below"),
+        F.max(F.when(below, v)).alias("_previous"), F.min(F.when(above, v)).alias("_next"))
+    inside = placed.filter(~below & ~above).withColumn(
+        "_upto", F.sum("_c").over(Window.partitionBy("_g", "p").orderBy("_v")))
+    position = (F.col("_n") - 1) * F.col("p")
+    ranked = inside.join(around, ["_g", "p"]).withColumn("_last", F.col("_below") + F.col("_upto") - 1)
+
+    def at(rank: Column) -> Column:
+        """The value at a 0-based rank."""
+        covers = (rank <= F.col("_last")) & (rank > F.col("_last") - F.col("_c"))
+        outside = F.max(F.when(rank < F.col("_below"), F.col("_previous")).otherwise(F.col("_next")))
+        return F.coalesce(F.max(F.when(covers, v)), outside)
+
+    ranked = ranked.withColumn("_floor", F.floor(position)).withColumn("_ceil", F.ceil(position))
+    picked = ranked.groupBy("_g", "p", "_n", "_floor", "_ceil").agg(
+        at(F.col("_floor")).alias("_v1"), at(F.col("_ceil")).alias("_v2"))
+    return picked.select(F.col("_g").alias(group_col), "p",
+                         (F.col("_v1") + (position - F.col("_floor")) * (F.col("_v2") - F.col("_v1"))).alias("quantile"))
