@@ -10,6 +10,7 @@ from stockline.operators.learn import DEMAND_FEATURES, RISK_FEATURES
 from stockline.operators.scoring import demand_attribution as attribution_rows
 from stockline.operators.star import STAR_COLUMNS
 from stockline.plans.inventory_jobs import inventory_run
+from stockline.session import new_workspace
 from stockline.sources.tables import materialize, read_table
 
 KEY = ["dealer_id", "part_number"]
@@ -37,20 +38,20 @@ def question_text_normalisation(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _assistant_views(run) -> dict[str, DataFrame]:
-    """Star tables as the assistant sees them; ``parts`` carries the joined per-part columns."""
+    """Tables that answers may read: star tables, summaries, and ``parts`` with all per-part columns."""
     tables = dict(run.star)
     wide = tables["parts"]
     for name in ["inventory", "part_metrics", "temporal_metrics", "supplier_orders"]:
         wide = wide.join(tables[name], KEY, "left")
-    tables["parts"] = materialize(wide, run.path("assistant_parts"))
-    return tables
+    tables["parts"] = materialize(wide, new_workspace(run.spark, "assistant-parts"))
+    return tables | assistant.summary_views(run.with_status(), run.as_of.month)
 
 
 def copilot_answer_execution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows returned by each extracted statement, run read-only over the published tables."""
     run = inventory_run(spark, tables_dir)
     extracted = assistant.extract_sql(read_table(spark, tables_dir, "copilot_log"))
-    return assistant.execute_answers(spark, extracted, _assistant_views(run))
+    return assistant.execute_answers(spark, extracted, _assistant_views(run), new_workspace(spark, "answers"))
 
 
 def catalogue_introspection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,6 +135,19 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_reports.hyperparameter_search(_risk_rows(run))
 
 
+# What the obsolescence model could learn from.
+OBSOLESCENCE_CANDIDATES = [
+    "price", "special_orders_ytd", "total_cost", "twelve_m_days_supply", "three_m_days_supply", "one_m_days_supply",
+    "turnover", "three_m_turnover", "sell_through_rate", "days_of_inventory_outstanding", "order_to_sales_ratio",
+    "sales_trend", "recent_sales_trend", "seasonality_strength", "consistency", "anomaly_score", "recurrence_score"]
+
+
+def obsolescence_feature_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of each candidate feature, and which of them a model should keep."""
+    run = inventory_run(spark, tables_dir)
+    return model_reports.select_features(run.features, OBSOLESCENCE_CANDIDATES, new_workspace(spark, "feature-selection"))
+
+
 def _price_predictions(run) -> DataFrame:
     cached = getattr(run, "_price_predictions", None)
     if cached is None:
