@@ -27,7 +27,7 @@ def catalog_parts(path: Column) -> Column:
 
 def parse_catalog_url(url: Column) -> list[Column]:
     """make, year, model, engine, engine_id, category, subcategory, subcategory_id of a URL."""
-    parts = catalog_parts(F.parse_url(url, F.lit("PATH")))
+    parts = catalog_parts(F.try_parse_url(url, F.lit("PATH")))
     out = []
     for i, name in enumerate(URL_FIELDS):
         raw = F.replace(F.try_element_at(parts, F.lit(i + 1)), F.lit("+"), F.lit(" "))
@@ -51,7 +51,7 @@ HREF_PATTERN = r"""<a\s[^>]*?href\s*=\s*["'](/en/catalog/[^"']*)["']"""
 def navigation_links(pages: DataFrame) -> DataFrame:
     """Distinct (page_id, href, level) catalogue links of fetched pages, excluding self links."""
     ok = pages.filter(F.col("http_status") == 200)
-    links = ok.select("page_id", F.parse_url(F.col("url"), F.lit("PATH")).alias("_self"),
+    links = ok.select("page_id", F.try_parse_url(F.col("url"), F.lit("PATH")).alias("_self"),
                       F.explode(F.regexp_extract_all(F.col("html"), F.lit(HREF_PATTERN), 1)).alias("href"))
     links = links.filter(F.col("href") != F.coalesce(F.col("_self"), F.lit(""))).select("page_id", "href").distinct()
     return links.withColumn("level", F.size(catalog_parts(F.col("href"))).cast("int"))
@@ -68,7 +68,7 @@ def _strip(c: Column) -> Column:
 
 def page_listings(pages: DataFrame) -> DataFrame:
     """Listing blocks of subcategory pages (eight path parts) with the page's URL lineage."""
-    path = F.parse_url(F.col("url"), F.lit("PATH"))
+    path = F.try_parse_url(F.col("url"), F.lit("PATH"))
     deepest = pages.filter((F.col("http_status") == 200) & (F.size(catalog_parts(path)) == 8))
     blocks = deepest.select("page_id", "url", F.posexplode(
         F.regexp_extract_all(F.col("html"), F.lit(BLOCK_PATTERN), 1)).alias("block_no", "block"))

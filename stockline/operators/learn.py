@@ -232,17 +232,22 @@ def obsolescence_rows(features: DataFrame) -> DataFrame:
     return eligible.withColumn("label", (F.col("months_no_sale") >= 6).cast("int"))
 
 
-def train_obsolescence_model(features: DataFrame, path: str, folds: int = 3) -> RiskModel:
-    """Fit the class-weighted classifier and choose its calibration by validation AUC."""
-    spark = features.sparkSession
-    rows = assign_split(obsolescence_rows(features),
-                        [("train", 0.70), ("validation", 0.15), ("test", 0.15)], strata="label", salt="risk")
+def balanced(rows: DataFrame) -> DataFrame:
+    """Add ``_w``, a weight under which both labels count the same."""
     counts = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = float(sum(counts.values()))
     weight = F.lit(1.0)
     for lab, n in counts.items():
         weight = F.when(F.col("label") == lab, F.lit(total / (len(counts) * n))).otherwise(weight)
-    rows = rows.withColumn("_w", weight).withColumn("_fold", F.floor(hash_fraction(F.lit("fold"), *KEY) * folds))
+    return rows.withColumn("_w", weight)
+
+
+def train_obsolescence_model(features: DataFrame, path: str, folds: int = 3) -> RiskModel:
+    """Fit the class-weighted classifier and choose its calibration by validation AUC."""
+    spark = features.sparkSession
+    rows = assign_split(obsolescence_rows(features),
+                        [("train", 0.70), ("validation", 0.15), ("test", 0.15)], strata="label", salt="risk")
+    rows = balanced(rows).withColumn("_fold", F.floor(hash_fraction(F.lit("fold"), *KEY) * folds))
     rows = materialize(rows.select(*KEY, "label", "split", "_w", "_fold", *RISK_FEATURES), f"{path}/rows")
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="_risk_features", handleInvalid="keep")
     train = assembler.transform(rows.filter(F.col("split") == "train"))
@@ -259,8 +264,9 @@ def train_obsolescence_model(features: DataFrame, path: str, folds: int = 3) ->
         oof = oof.unionByName(part)
     oof = materialize(oof.select("label", _p1("_gbt_probability").alias("_raw_prob")), f"{path}/oof")
 
-    isotonic = IsotonicRegression(featuresCol="_raw_prob", labelCol="label", predictionCol="_iso_prob").fit(
-        oof.withColumn("label", F.col("label").cast("double")))
+    # Equal scores count once, with their mean label and number: the same fit from far fewer rows.
+    scores = oof.groupBy("_raw_prob").agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("_n"))
+    isotonic = IsotonicRegression(featuresCol="_raw_prob", labelCol="label", weightCol="_n", predictionCol="_iso_prob").fit(scores)
     sigmoid = LogisticRegression(featuresCol="_logit_vec", labelCol="label", probabilityCol="_lr_probability",
                                  rawPredictionCol="_lr_raw", predictionCol="_lr_prediction").fit(_logit_vector(oof))
 

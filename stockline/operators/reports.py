@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stockline.functions.joins import attach_small
 from stockline.functions.ranking import top_k
-from stockline.functions.text import salted_sha256, squeeze_ws, uuid5_dns
+from stockline.functions.text import salted_sha256, squeeze_ws, strip_ws, uuid5_dns
 from stockline.operators.planning import is_active, is_not_obsolete, is_obsolete
 from stockline.schema import (
     DEFAULT_AS_OF,
@@ -122,7 +122,6 @@ def brand_folding(cleaned: DataFrame, brand_keys: list[str] | None = None) -> Da
 def part_display_name(cleaned: DataFrame, words: int = 5) -> DataFrame:
     """First five words of the description, then `` - `` and the part number."""
     text = F.coalesce(squeeze_ws(F.col("description")), F.lit("No description"))
-    text = F.when(text == "", F.lit("No description")).otherwise(text)
     head = F.array_join(F.slice(F.split(text, " "), 1, words), " ")
     return cleaned.select(*KEY, F.concat(head, F.lit(" - "), F.col("part_number")).alias("display_name"))
 
@@ -182,7 +181,7 @@ def pseudonymise(cleaned: DataFrame, dealers: DataFrame) -> tuple[DataFrame, Dat
     Returns (pseudonymised rows, mapping of (dealer_id, hash) -> original value).
     """
     salts = dealers.select("dealer_id", "dealer_code", "salt")
-    joined = attach_small(cleaned, salts, ["dealer_id"], how="inner")
+    joined = attach_small(cleaned, salts, ["dealer_id"])
     salt = F.col("salt")
     hashed = joined.select(
         "dealer_id",
@@ -371,15 +370,15 @@ def demand_histogram(demand: DataFrame, bins: int = 50) -> DataFrame:
     ).orderBy("bin")
 
 
-def part_lookup(cleaned: DataFrame, requested: list[str]) -> DataFrame:
-    """First match (lowest dealer_id) per distinct request, null columns when none."""
-    spark = cleaned.sparkSession
-    req = spark.createDataFrame([(r,) for r in requested], "requested string").distinct()
-    req = req.withColumn("_key", F.lower(F.trim(F.col("requested"))))
-    best = cleaned.join(F.broadcast(req.select("_key").distinct()), cleaned["part_number"] == F.col("_key"),
-                        "inner").groupBy("_key").agg(
+def part_lookup(cleaned: DataFrame, requests: DataFrame) -> DataFrame:
+    """First match (lowest dealer_id) per distinct ``requested`` text, null columns when none.
+
+    Case and white space around a request don't matter.
+    """
+    keyed = requests.select("requested").distinct().withColumn("_key", F.lower(strip_ws(F.col("requested"))))
+    best = cleaned.groupBy(F.col("part_number").alias("_key")).agg(
         F.min_by(F.struct("dealer_id", "part_number", "description", "quantity", "price"), "dealer_id").alias("m"))
-    return req.join(best, ["_key"], "left").select(
+    return keyed.join(best, ["_key"], "left").select(
         "requested", "m.dealer_id", "m.part_number", "m.description", "m.quantity", "m.price")
 
 
@@ -397,3 +396,25 @@ def dealer_status_mix(scored: DataFrame) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("units_on_hand"),
         F.sum("total_cost").alias("stock_value"),
     )
+
+
+def supplier_fill_rate(scored: DataFrame) -> DataFrame:
+    """Per supplier: parts, parts due for reorder, and how many of those this year's orders cover."""
+    point, held = F.col("reorder_point"), F.col("quantity")
+    alert = F.coalesce((point > 0) & (held <= point), F.lit(False))
+    covered = alert & F.coalesce((F.col("quantity_ordered_ytd") > 0) & (held + F.col("quantity_ordered_ytd") >= point), F.lit(False))
+    return scored.filter(F.col("supplier_name").isNotNull()).groupBy("supplier_name").agg(
+        F.count("*").alias("parts"), F.count_if(alert).alias("alert_parts"), F.count_if(covered).alias("covered_parts"),
+    ).withColumn("fill_rate", F.try_divide("covered_parts", "alert_parts"))
+
+
+def surplus_part_transfers(features: DataFrame) -> DataFrame:
+    """Obsolete stock of one dealer that another dealer still sells and holds too little of."""
+    wanted = F.col("rolling_12m_sales") - F.col("quantity")
+    givers = features.filter(is_obsolete(F.col("months_no_sale")) & (F.col("quantity") > 0)).select(
+        "part_number", F.col("dealer_id").alias("from_dealer_id"), F.col("quantity").alias("surplus"), "cost_per_unit")
+    takers = features.filter(wanted > 0).select("part_number", F.col("dealer_id").alias("to_dealer_id"), wanted.alias("wanted"))
+    pairs = givers.join(takers, "part_number").filter("from_dealer_id <> to_dealer_id")
+    units = F.least("surplus", "wanted").cast("bigint")
+    return pairs.select("part_number", "from_dealer_id", "to_dealer_id", units.alias("units"),
+                        (units * F.col("cost_per_unit")).alias("freed_cost"))

@@ -139,3 +139,31 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("table_name"), "row_count")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+# Fields that consumers of the published tables rely on.
+REQUIRED_FIELDS = {
+    "parts": ["part_number", "description", "supplier_name", "price", "cost_per_unit"],
+    "inventory": ["part_number", "quantity", "reorder_point", "safety_stock", "negative_on_hand", "part_status"],
+    "part_metrics": ["part_number", "roi", "demand", "obsolescence_risk", "days_of_inventory_outstanding",
+                     "sell_through_rate", "order_to_sales_ratio"],
+    "temporal_metrics": ["part_number", "months_no_sale", "sales_volatility", "sales_trend", "recent_sales_trend",
+                         "twelve_m_days_supply", "three_m_days_supply", "one_m_days_supply", "three_m_turnover", "turnover"],
+    "sales": ["part_number", "month", "year", "quantity_sold"],
+}
+
+
+def published_field_check(tables: dict[str, DataFrame]) -> DataFrame:
+    """For each required field: whether its table has it, and in how many rows it is null."""
+    checks = []
+    for name, fields in REQUIRED_FIELDS.items():
+        table = tables[name]
+        counts = table.agg(*[(F.count_if(F.col(f).isNull()) if f in table.columns else F.lit(None).cast("bigint")).alias(f)
+                             for f in fields])
+        checks.append(counts.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("table_name"), F.lit(f).alias("field_name"), F.lit(f in table.columns).alias("present"),
+                     F.col(f).alias("missing_values")) for f in fields]))))
+    result = checks[0]
+    for check in checks[1:]:
+        result = result.union(check)
+    return result

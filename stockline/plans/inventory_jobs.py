@@ -152,13 +152,10 @@ def part_lookup_by_number(spark: SparkSession, tables_dir: str, requested: list[
     """
     run = inventory_run(spark, tables_dir)
     if requested is not None:
-        return reports.part_lookup(run.cleaned, requested)
-    req = run.cleaned.select(F.concat(F.lit(" "), F.upper("part_number"), F.lit(" ")).alias("requested")).distinct()
-    keyed = req.withColumn("_key", F.lower(F.trim(F.col("requested"))))
-    best = run.cleaned.groupBy(F.col("part_number").alias("_key")).agg(
-        F.min_by(F.struct("dealer_id", "part_number", "description", "quantity", "price"), "dealer_id").alias("m"))
-    return keyed.join(best, ["_key"], "left").select(
-        "requested", "m.dealer_id", "m.part_number", "m.description", "m.quantity", "m.price")
+        requests = spark.createDataFrame([(r,) for r in requested], "requested string")
+    else:
+        requests = run.cleaned.select(F.concat(F.lit(" "), F.upper("part_number"), F.lit(" ")).alias("requested"))
+    return reports.part_lookup(run.cleaned, requests)
 
 
 # ---- scores and planning -------------------------------------------------------
@@ -285,3 +282,18 @@ def reorder_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dealer_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each dealer's stock splits over essential, active, idle and obsolete parts."""
     return reports.dealer_status_mix(inventory_run(spark, tables_dir).scored)
+
+
+def supplier_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier, the share of parts due for reorder that this year's orders cover."""
+    return reports.supplier_fill_rate(inventory_run(spark, tables_dir).scored)
+
+
+def surplus_part_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Obsolete stock that other dealers could use."""
+    return reports.surplus_part_transfers(inventory_run(spark, tables_dir).features)
+
+
+def published_field_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required fields of the published tables and their empty values."""
+    return star.published_field_check(inventory_run(spark, tables_dir).star)

@@ -274,7 +274,7 @@ FROM c
 PART_DISPLAY_NAME_SQL = f"""
 WITH c AS ({CLEANED_SQL}),
 d AS (SELECT dealer_id, part_number,
-             CASE WHEN description IS NULL OR description = '' THEN 'No description' ELSE description END AS t FROM c)
+             coalesce(description, 'No description') AS t FROM c)
 SELECT dealer_id, part_number,
        array_to_string(list_slice(string_split(t, ' '), 1, 5), ' ') || ' - ' || part_number AS display_name
 FROM d

@@ -15,7 +15,7 @@ from stockline.sources.csv_export import (
     rename_by_position,
     standardise_column_names,
 )
-from stockline.sources.foreign import resolve_headers
+from stockline.sources.foreign import map_foreign_csv, match_headers
 
 
 def test_export_file_reading(spark, scratch):
@@ -58,13 +58,23 @@ def test_split_json(spark, scratch):
     assert [(r.part_number, r.price) for r in rows] == [("A1", "2.5"), ("B2", None)]
 
 
-def test_header_aliases():
-    plan = resolve_headers(["PART-NO.", "Desc", "COST", "O.H.", "Value", "M.N.S", "Supplier", "Model Year"])
-    assert plan == {"PART-NO.": "part_number", "Desc": "description", "COST": "cost_per_unit", "O.H.": "quantity",
-                    "Value": "price", "M.N.S": "months_no_sale", "Supplier": "supplier_name",
-                    "Model Year": "year"}
-    with pytest.raises(ValueError):
-        resolve_headers(["part number", "desc"])
+def test_foreign_headers_in_odd_spelling():
+    found = match_headers(["PART-NO.", "Desc", "Unit  Cost", "O.H.", "VALUE", "M.N.S", "Manufacturer", "Model_Year", "Colour"])
+    assert found == {"part_number": "PART-NO.", "description": "Desc", "cost_per_unit": "Unit  Cost", "quantity": "O.H.",
+                     "price": "VALUE", "months_no_sale": "M.N.S", "supplier_name": "Manufacturer", "year": "Model_Year"}
+    with pytest.raises(ValueError, match="cost_per_unit"):
+        match_headers(["part number", "desc"])
+
+
+def test_foreign_rows(spark, scratch):
+    # Made-up export of another dealer system.
+    path = os.path.join(scratch, "foreign.csv")
+    with open(path, "w") as file:
+        file.write("Part Number,DESC,Cost,Qty,Price,MNS,Brand\nA-1,one two three four five six,2.5,3,9,1,Acme\nB-2,,x,many,4,,\n")
+    rows = {r.part_number: r for r in map_foreign_csv(spark, path).collect()}
+    assert rows["A-1"].name == "one two three four five - A-1" and rows["A-1"].types_ok
+    assert (rows["A-1"].quantity, rows["A-1"].cost_per_unit, rows["A-1"].make, rows["A-1"].year) == (3.0, 2.5, "Acme", "")
+    assert not rows["B-2"].types_ok and rows["B-2"].name == "No description - B-2"
 
 
 def test_align_concat(spark):
