@@ -56,14 +56,16 @@ def key_violations(df: DataFrame, key: list[str]) -> DataFrame:
 def dangling_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows of the per-part tables whose (dealer_id, part_number) has no parts row.
 
-    The keys of all referencing tables are stacked and checked with one anti join.
+    The keys of all referencing tables are stacked and counted, so each part is one row
+    of the anti join however many months and tables refer to it.
     """
     parts_keys = tables["parts"].select(*KEY).distinct()
     refs = None
     for name in ["inventory", "part_metrics", "temporal_metrics", "supplier_orders", "sales"]:
         keys = tables[name].select(*KEY)
         refs = keys if refs is None else refs.unionByName(keys)
-    return refs.join(parts_keys, KEY, "left_anti").agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
+    counts = refs.groupBy(*KEY).agg(F.count("*").alias("n")).join(parts_keys, KEY, "left_anti")
+    return counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations"))
 
 
 def _count_rows(df: DataFrame, cond) -> DataFrame:

@@ -20,7 +20,7 @@ from stockline.operators import clean as clean_ops
 from stockline.operators import ingest as ingest_ops
 from stockline.operators import metrics
 from stockline.schema import DEFAULT_AS_OF
-from stockline.sources.tables import materialize, read_table
+from stockline.sources.tables import materialize, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -130,9 +130,20 @@ class InventoryRun:
 _RUNS: dict[tuple, InventoryRun] = {}
 
 
+def _input_state(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and times of the files of a table, which change when the table does."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
+
+
 def shared_run(spark: SparkSession, tables_dir: str, workspace_factory, as_of: dt.date = DEFAULT_AS_OF) -> InventoryRun:
-    """One run per (session, tables folder, as_of) in this process, so queries share stages."""
-    key = (id(spark), tables_dir.rstrip("/"), as_of)
+    """One run per session, extract and as_of in this process, so queries share stages.
+
+    A changed extract starts a new run.
+    """
+    extract = _input_state(spark, table_path(tables_dir, "stock_extract"))
+    key = (id(spark), tables_dir.rstrip("/"), extract, as_of)
     run = _RUNS.get(key)
     if run is None:
         run = InventoryRun(spark, tables_dir, workspace_factory(), as_of)
