@@ -3,7 +3,7 @@
 Each round re-hangs every node on the smallest node it can see, first from the
 larger side of its links and then from the smaller side. The number of rounds
 grows with the logarithm of the longest path. Links stay distributed; only
-their count and a checksum reach the driver, to see that nothing changed.
+a count reaches the driver, to see whether all components are settled.
 """
 
 from __future__ import annotations
@@ -25,6 +25,14 @@ def _rehang(links: DataFrame, smaller_side: bool) -> DataFrame:
     return hung.union(own).where("parent < node").distinct()
 
 
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every node hangs on one parent only, which hangs on none: then each component is a star."""
+    ends = links.select(F.col("node").alias("end"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(
+        links.select("parent", F.lit(0), F.lit(1)))
+    open_ends = ends.groupBy("end").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")).where("hangs > 1 - holds")
+    return open_ends.agg(F.count("*")).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Component of every linked node.
 
@@ -34,12 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     current = (links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
                .where("a is not null and b is not null and a <> b").distinct().checkpoint())
-    state = None
-    while True:
-        row = current.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "parent"))).first()
-        if tuple(row) == state or not row[0]:
-            break
-        state = tuple(row)
+    while not _is_settled(current):
         current = _rehang(_rehang(current, False), True).checkpoint()
     roots = current.select(F.col("parent").alias("node"), F.col("parent").alias("component")).distinct()
     return current.select("node", F.col("parent").alias("component")).union(roots)
