@@ -1,4 +1,3 @@
-import re
 
 from pyspark.sql import functions as F
 
