@@ -94,7 +94,7 @@ def shared_windows(texts: list[bytes], length: int = LENGTH) -> list[np.ndarray]
     inside = np.zeros(len(whole), bool)
     for a, b in zip(starts.tolist(), ends.tolist(), strict=True):
         inside[a:max(a, b - length + 1)] = True
-    order = suffix_order(whole, length)
+    order = suffix_order(whole, length, np.repeat(ends, ends - starts))
     order = order[inside[order]]
     equal = common_prefixes(whole, order, length)
     shared = np.zeros(len(whole), bool)
@@ -158,10 +158,11 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     `docs` needs `doc_id` (unique, not null) and `text`.
     """
     spark = docs.sparkSession
-    anchors = (find_stretches(docs, length).groupBy("anchor")
+    every = materialize(find_stretches(docs, length), new_workspace(spark, "windows"))
+    anchors = (every.groupBy("anchor")
                .agg(F.count("*").alias("places"), (F.min("content") != F.max("content")).alias("mixed")).where("places > 1"))
     anchors = materialize(anchors, new_workspace(spark, "anchors"))
-    found = materialize(likely_members(find_stretches(docs, length), "anchor", anchors).join(anchors.hint("merge"), "anchor"),
+    found = materialize(likely_members(every, "anchor", anchors).join(anchors.hint("merge"), "anchor"),
                         new_workspace(spark, "stretches"))
     kinds = (found.where("mixed").groupBy("anchor", "content")
              .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("at")))

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from stockline.llm.text_arrays import BYTE_VALUES, mix, power_tables
+
 
 def _words(text: np.ndarray) -> np.ndarray:
     """The eight bytes from each place on as one number that sorts like them."""
@@ -19,29 +21,57 @@ def _words(text: np.ndarray) -> np.ndarray:
     return words
 
 
-def _sort_directly(places: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
-    """Places in the order of the text from there on, as far as `depth` bytes tell."""
+def _fingerprints(text: np.ndarray, depth: int, ends: np.ndarray) -> np.ndarray:
+    """Hash of the `depth` bytes from each place on, or of those before the end of its part."""
+    power, inverse = power_tables(len(text) + 1)
+    sums = np.r_[np.uint64(0), np.cumsum(BYTE_VALUES[text] * power[:len(text)])]
+    places = np.arange(len(text))
+    size = np.minimum(depth, ends - places)
+    return mix((sums[places + size] - sums[:-1]) * inverse[:len(text)] + size.astype(np.uint64))
+
+
+def _undecided(group: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    """Members of groups that don't all have the same fingerprint."""
+    first = np.r_[True, group[1:] != group[:-1]]
+    differs = np.r_[False, prints[1:] != prints[:-1]] & ~first
+    return np.logical_or.reduceat(differs, np.flatnonzero(first))[np.cumsum(first) - 1]
+
+
+def _sort_directly(places: np.ndarray, words: np.ndarray, prints: np.ndarray, depth: int) -> np.ndarray:
+    """Places in the order of the text from there on, as far as `depth` bytes tell.
+
+    Five more bytes are compared at a time among places that are still tied.
+    Those with equal fingerprints stay tied to the end, so they are let go early.
+    """
     if not len(places):
         return places
     order = places[np.argsort(words[places], kind="stable")]
     value = words[order]
-    group = np.cumsum(np.r_[False, value[1:] != value[:-1]])
+    group = np.cumsum(np.r_[False, value[1:] != value[:-1]]).astype(np.uint64)
     tied = np.arange(len(order))
-    for step in range(8, depth, 8):
+    for step in range(8, depth, 5):
         same = group[tied][1:] == group[tied][:-1]
         tied = tied[np.r_[same, False] | np.r_[False, same]]
+        if len(tied):
+            tied = tied[_undecided(group[tied], prints[order[tied]])]
         if not len(tied):
             break
         at = order[tied] + step
-        value = np.where(at < len(words), words[np.minimum(at, len(words) - 1)], 0)
-        best = np.lexsort((value, group[tied]))
-        order[tied], value, old = order[tied][best], value[best], group[tied]
-        group[tied] = np.cumsum(np.r_[False, (old[1:] != old[:-1]) | (value[1:] != value[:-1])])
+        # The group and the next five bytes in one number.
+        value = np.where(at < len(words), words[np.minimum(at, len(words) - 1)], 0) >> np.uint64(24) | group[tied] << np.uint64(40)
+        best = np.argsort(value)
+        order[tied], value = order[tied][best], value[best]
+        group[tied] = np.cumsum(np.r_[False, value[1:] != value[:-1]])
     return order
 
 
-def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes of `text` (bytes), sorted by their first `depth` bytes."""
+def suffix_order(text: np.ndarray, depth: int, ends: np.ndarray | None = None) -> np.ndarray:
+    """Starts of all suffixes of `text` (bytes), sorted by their first `depth` bytes.
+
+    If the text is made of parts, `ends` has the end of the part at each place.
+    Then bytes beyond a suffix's own part may be left out of its order, which
+    changes nothing for suffixes with `depth` bytes in their part.
+    """
     size = len(text)
     if not size:
         return np.zeros(0, np.int64)
@@ -53,7 +83,7 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
         inside = following < len(differs)
         at = differs[following[inside]]
         smaller[inside] = text[at] < text[at + 1]
-    direct = _sort_directly(np.flatnonzero(smaller), _words(text), depth)
+    direct = _sort_directly(np.flatnonzero(smaller), _words(text), _fingerprints(text, depth, np.full(size, size) if ends is None else ends), depth)
     bounds = np.searchsorted(text[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
     induced[text[-1]].append(np.array([size - 1]))
