@@ -14,7 +14,7 @@ from stockline.llm.exact_dedup import drop_exact_copies
 from stockline.llm.language import drop_rejected, learn_languages
 from stockline.llm.ngram_join import drop_near_copies
 from stockline.llm.packing import pack_documents
-from stockline.llm.paragraph_dedup import drop_repeated_paragraphs
+from stockline.llm.paragraph_dedup import drop_repeated_passages
 from stockline.llm.word_tokens import read_tokenizer, tokenizer_path
 from stockline.session import new_workspace
 from stockline.sources.tables import materialize, read_table
@@ -36,8 +36,8 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove paragraphs that repeat those of earlier documents."""
-    cut = drop_repeated_paragraphs(docs)
+    """Remove paragraphs and runs of words that repeat earlier ones."""
+    cut = drop_repeated_passages(docs)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 

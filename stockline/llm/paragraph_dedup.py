@@ -1,10 +1,11 @@
-"""Passages that documents repeat, found paragraph by paragraph.
+"""Passages that documents repeat: similar paragraphs, and equal runs of words anywhere.
 
 A paragraph is a line of a text. MinHash bands, tuned so that almost no pair at
 the similarity threshold is missed, bring similar paragraphs to common buckets,
 where their 5-word shingles are compared exactly. Linked paragraphs form a
 component, of which the first paragraph stays: the one of the smallest doc_id,
-and there the earliest.
+and there the earliest. Runs of words that documents share inside otherwise
+different lines, or over other line breaks, come from `shared_runs`.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockline.llm.near_copies import Bands, similar_groups, sketch_rows, sketch_schema, tune_bands
-from stockline.llm.text_arrays import small_batches, text_bytes, window_hashes, word_hashes
+from stockline.llm.shared_runs import LEAST_RUN, find_shared_runs
+from stockline.llm.text_arrays import IS_SPACE, small_batches, text_bytes, window_hashes, word_hashes
 from stockline.session import new_workspace
 from stockline.sources.tables import materialize, read_table
 
@@ -116,6 +118,67 @@ def drop_repeated_paragraphs(docs: DataFrame, percent: int = 80, least_words: in
     return docs.join(removed, "doc_id", "left").select(*docs.columns, "_removed_lines").mapInArrow(cut, schema)
 
 
+def find_repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = LEAST_WORDS, least_run: int = LEAST_RUN) -> DataFrame:
+    """Repeated paragraphs, and runs of `least_run` or more words that stand earlier too.
+
+    A paragraph has the columns of `find_repeated_paragraphs`. A run has no lines
+    but `first_word` (from 0), `n_words` and `keep_word`, where the same words
+    stand earlier; that place has a row of its own, with `removed` false.
+    """
+    none = F.lit(None).cast("int")
+    paragraphs = find_repeated_paragraphs(docs, percent, least_words).select(
+        "*", none.alias("first_word"), none.alias("n_words"), none.alias("keep_word"))
+    runs = find_shared_runs(docs, least_run).checkpoint()
+    kept = runs.select(F.col("keep_doc_id").alias("doc_id"), F.col("keep_word").alias("first_word"), "n_words", "keep_doc_id", "keep_word",
+                       F.lit(False).alias("removed")).distinct()
+    both = runs.withColumn("removed", F.lit(True)).unionByName(kept)
+    return paragraphs.unionByName(both.withColumns({"line": none, "keep_line": none}))
+
+
+def drop_repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = LEAST_WORDS, least_run: int = LEAST_RUN) -> DataFrame:
+    """`docs` without the paragraphs and runs of words that repeat earlier ones.
+
+    All columns stay; only `text` changes. White space around a run stays. A
+    document that loses all its words is dropped.
+    """
+    lines = find_repeated_paragraphs(docs, percent, least_words).where("removed").select(
+        "doc_id", F.col("line").alias("first"), F.lit(0).alias("n_words"))
+    runs = find_shared_runs(docs, least_run).select("doc_id", F.col("first_word").alias("first"), "n_words")
+    removed = lines.union(runs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "n_words")).alias("_removed"))
+    schema = docs.schema
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            texts = batch.column("text").to_pylist()
+            keep = np.ones(len(texts), bool)
+            for i, parts in enumerate(batch.column("_removed").to_pylist()):
+                if parts:
+                    texts[i] = _without(batch.column("text").slice(i, 1), [(p["first"], p["n_words"]) for p in parts])
+                    keep[i] = bool(texts[i].strip())
+            columns = [pa.array(texts, batch.schema.field("text").type) if f.name == "text" else batch.column(f.name) for f in schema]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names).filter(pa.array(keep))
+
+    return docs.join(removed, "doc_id", "left").select(*docs.columns, "_removed").mapInArrow(cut, schema)
+
+
+def _without(text: pa.Array, parts: list[tuple[int, int]]) -> str:
+    """The one text without its (first word, words) runs; with 0 words, the first is a line's number."""
+    data, offsets = text_bytes(text)
+    begins = np.r_[word_hashes(data, offsets)[1], len(data)]
+    starts = np.r_[0, np.flatnonzero(data == 10) + 1, len(data)]
+    stays = np.ones(len(data), bool)
+    for first, words in parts:
+        if words:
+            stop = int(begins[first + words])
+            while IS_SPACE[data[stop - 1]]:
+                stop -= 1
+            stays[begins[first]:stop] = False
+        else:
+            stays[starts[first]:starts[first + 1]] = False
+    rest = data[stays].tobytes().decode()
+    return rest.removesuffix("\n") if (len(starts) - 2, 0) in parts else rest
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repeated paragraphs of all `documents`."""
-    return find_repeated_paragraphs(read_table(spark, tables_dir, "documents"))
+    """Repeated paragraphs and word runs of all `documents`."""
+    return find_repeated_passages(read_table(spark, tables_dir, "documents"))
