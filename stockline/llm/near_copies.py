@@ -5,8 +5,10 @@ a threshold. Texts with equal sets form a class, and one of each class goes on.
 MinHash bands send similar classes to common buckets; the bands are chosen so
 that a pair at the threshold misses all buckets with a stated, tiny chance.
 Each bucket compares whole texts exactly. A bucket too large for one task is
-split into blocks: its smallest member visits every block, and then every member
-not yet connected to the bucket's largest group does, so each pair still meets.
+split into blocks, each visited by its smallest member. Then the members not yet
+connected to the bucket's largest group are cut into tiles, which meet each other
+and those of the largest group two at a time. So each pair still meets, and no
+comparison holds more than two tiles.
 """
 
 from __future__ import annotations
@@ -163,9 +165,15 @@ def similar_groups(texts: DataFrame, sketched: DataFrame, match: Matcher, percen
         marked = (split.join(components.withColumnRenamed("node", "id"), "id", "left")
                   .withColumn("mark", F.xxhash64(F.coalesce("component", "id"))))
         largest = (marked.groupBy("bucket", "mark").count().groupBy("bucket")
-                   .agg(F.max_by("mark", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1"))
-        roaming = marked.join(largest, "bucket").withColumn(
-            "block", F.explode(F.when(F.col("mark") == F.col("main"), F.array(home)).otherwise(every)))
+                   .agg(F.max_by("mark", "count").alias("main"), F.max("count").alias("joined"), F.count("*").alias("groups"))
+                   .where("groups > 1"))
+        # Tiles of loose members come first. Each of them meets every other tile; the main group's tiles only meet those.
+        tiled = (marked.join(largest, "bucket").withColumn("is_main", F.col("mark") == F.col("main"))
+                 .withColumn("loose", F.ceil((F.col("size") - F.col("joined")) / block_rows))
+                 .withColumn("tiles", F.col("loose") + F.ceil(F.col("joined") / block_rows))
+                 .withColumn("tile", F.expr("if(is_main, loose + pmod(xxhash64(id, bucket), tiles - loose), pmod(xxhash64(id, bucket), loose))")))
+        roaming = (tiled.withColumn("other", F.explode(F.expr("sequence(0L, if(is_main, loose, tiles) - 1)"))).where("other <> tile")
+                   .withColumn("block", F.expr("least(tile, other) * tiles + greatest(tile, other)")))
         more = _compare(roaming, held, match, percent).distinct()
         components = connected_components(links.union(more))
     named = (classes.join(components.withColumnRenamed("node", "id"), "id", "left")

@@ -63,6 +63,23 @@ def test_made_up_families(spark, block_rows):
     assert got == brute_components(texts)
 
 
+def test_unlinked_members_of_a_large_bucket_meet_in_small_groups(spark):
+    rng = random.Random(6)
+    common = [f"c{i}" for i in range(300)]
+    texts = {i: " ".join(common + [f"w{rng.randrange(10**9)}" for _ in range(90)]) for i in range(400)}
+    texts |= {400 + i: texts[i * 7] + " more" for i in range(40)}
+
+    def bounded(sets, marks, percent):
+        if len(sets) > 100:
+            raise ValueError(f"{len(sets)} sets compared at once")
+        return similar_links(sets, marks, percent)
+
+    docs = spark.createDataFrame(list(texts.items()), "id long, text string").repartition(5)
+    sketched = sketches(docs, tune_bands(80, 1e-8)).checkpoint()
+    got = {r.id: (r.n_shingles, r.component) for r in similar_groups(docs, sketched, bounded, 80, 20).collect()}
+    assert got == brute_components(texts)
+
+
 def test_real_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in join_near_copies(docs).collect()}
