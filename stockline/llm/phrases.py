@@ -68,12 +68,13 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     opens[1:] &= ~inside[:-1]
     borders = offsets[(offsets > 0) & (offsets < len(data))]
     opens[borders] = inside[borders]
+    closes = inside.copy()
+    closes[:-1] &= ~inside[1:] | opens[1:]
     begins = np.flatnonzero(opens)
-    letters = np.r_[0, np.cumsum(inside)]
-    ends = np.r_[letters[begins], letters[-1]]
+    ends = np.r_[0, np.cumsum(np.flatnonzero(closes) + 1 - begins)]
     flat = pa.Array.from_buffers(pa.large_string(), len(begins), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(LOWER[data[inside]])])
     words = flat.dictionary_encode()
-    piece = np.cumsum(kind == _END, dtype=np.int64)[begins]
+    piece = np.searchsorted(np.flatnonzero(kind == _END), begins)
     text = np.searchsorted(offsets, begins, side="right") - 1
     joined = np.zeros(len(begins), bool)
     joined[:-1] = (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])
@@ -95,9 +96,14 @@ def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(keys, return_counts=True)
 
 
+def _in_slices(rows: pa.RecordBatch, size: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, of which Spark holds one at a time."""
+    return (rows.slice(start, size) for start in range(0, rows.num_rows, size))
+
+
 def _count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (lang, word, pair, n): counts of words, of pairs (by hash) and of all words of a language."""
-    for batch in small_batches(batches, 8 << 20):
+    for batch in small_batches(batches):
         words, langs = split_words(batch.column("text")), batch.column("lang").dictionary_encode()
         lang = langs.indices.to_numpy().astype(np.int64)[words.text]
         keys, count = _counted(lang * len(words.names) + words.code)
@@ -105,11 +111,12 @@ def _count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         each = np.bincount(lang, minlength=len(langs.dictionary))
         owner = np.r_[keys // max(1, len(words.names)), np.arange(len(each))]
         nothing = pa.nulls(len(each), pa.large_string())
-        yield pa.RecordBatch.from_arrays(
+        rows = pa.RecordBatch.from_arrays(
             [pa.concat_arrays([langs.dictionary.take(pa.array(owner)), pa.nulls(len(pairs), langs.dictionary.type)]),
              pa.concat_arrays([words.names.take(pa.array(keys % max(1, len(words.names)))), nothing, pa.nulls(len(pairs), pa.large_string())]).cast(pa.string()),
              pa.concat_arrays([pa.nulls(len(owner), pa.int64()), pa.array(pairs)]),
              pa.array(np.r_[count, each, pair_count])], names=["lang", "word", "pair", "n"])
+        yield from _in_slices(rows)
 
 
 def _mark(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +144,7 @@ def _deal_suffixes(docs: DataFrame, marks: np.ndarray, heavy: np.ndarray, groups
     """Suffixes of two to four words that begin with a frequent pair, equal ones of a batch counted together."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 8 << 20):
+        for batch in small_batches(batches):
             words, langs = split_words(batch.column("text")), batch.column("lang").dictionary_encode()
             pairs = _pair_hashes(words, langs)
             place, bit = _mark(pairs)
@@ -159,10 +166,10 @@ def _deal_suffixes(docs: DataFrame, marks: np.ndarray, heavy: np.ndarray, groups
             pair, text = pairs[at[first]], _joined_text(words.names, codes[first])
             spread = np.isin(pair, heavy)
             spot = np.where(spread, mix(word_hashes(*text_bytes(pc.replace_substring(text, " ", "\x00")), EXACT_WORDS)[0]), pair)
-            yield pa.RecordBatch.from_arrays(
+            yield from _in_slices(pa.RecordBatch.from_arrays(
                 [pa.array((spot % np.uint64(groups)).astype(np.int32)), pa.array(~spread),
                  langs.dictionary.take(pa.array(langs.indices.to_numpy()[words.text[at[first]]])), text, pa.array(count)],
-                names=["part", "complete", "lang", "suffix", "n"])
+                names=["part", "complete", "lang", "suffix", "n"]))
 
     return docs.mapInArrow(deal, "part int, complete boolean, lang string, suffix string, n long")
 
