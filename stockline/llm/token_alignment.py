@@ -19,7 +19,7 @@ from itertools import chain
 import numpy as np
 
 #: The memory of known words is emptied when it holds this many.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 MARK = "▁"
 _IRREGULAR_SPACES = re.compile(r"\A | \s| \Z")
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")

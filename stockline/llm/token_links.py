@@ -24,6 +24,9 @@ from stockline.llm.word_tokens import read_tokenizer, tokenizer_path
 from stockline.session import new_workspace
 from stockline.sources.tables import materialize, read_table
 
+#: Bytes of text that are aligned at once, and those that make up a block.
+AT_ONCE = 1 << 20
+BLOCK = 4 << 20
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -49,15 +52,16 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFram
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, block = _aligner(byte_level, pieces), TaskContext.get().partitionId() << 32
-        for batch in small_batches(batches):
+        aligner, number, aligned = _aligner(byte_level, pieces), TaskContext.get().partitionId() << 32, 0
+        for batch in small_batches(batches, AT_ONCE):
+            block = number + aligned // BLOCK
+            aligned += batch.column("text").nbytes
             found = aligner.align_texts(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(batch.num_rows, block)), batch.column("doc_id"), *map(pa.array, found.counts.T),
                  pa.array([x[:-1] for x in found.groups], pa.large_binary()).cast(pa.large_string()),
                  _binary(found.links, found.first, found.size), _binary(found.times.astype(np.int32), found.first, found.size)],
                 names=["block", "doc_id", *COUNTS, "groups", "links", "times"])
-            block += 1
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
