@@ -5,6 +5,9 @@ a linear softmax reads the language from that mean. Both are trained together by
 stochastic gradient descent on a bounded sample. As the model is linear after
 the mean, embeddings and softmax weights are multiplied once, and a task only
 adds up one number for each n-gram and language.
+
+A softmax is sure of itself even on a language that it has never seen. Rejection
+therefore asks how usual the text's n-grams are in the language it was given.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from stockline.sources.tables import read_table
 #: Texts to learn from for each language, and the most characters of such a text.
 TEXTS_PER_LANGUAGE = 1500
 LEARN_CHARS = 20_000
+#: Share of right texts that rejection may cost.
+LOSS = 0.002
 BUCKETS = 1 << 16
 DIMENSIONS = 16
 UNKNOWN = "und"
@@ -36,12 +41,17 @@ _ASCII_LETTER = (_LETTERS > 0) & (np.arange(256) < 128)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights` has a row for each language; texts scored below `threshold` are rejected."""
+    """`weights` and `usual` have a row for each language and a column for each n-gram.
+
+    `usual` is the logarithm of how much more common an n-gram is in the language
+    than by chance. A text whose mean is below `border` is rejected.
+    """
 
     languages: tuple[str, ...]
     weights: np.ndarray
     bias: np.ndarray
-    threshold: float
+    usual: np.ndarray
+    border: float
 
 
 def _ngrams(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -74,13 +84,16 @@ def learn_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE,
     """Train on the columns `text` and `lang`; rows with a null in either are left out.
 
     A tenth of the sample is held back to calibrate: a temperature makes scores
-    match how often they are right, and the rejection threshold is set well below
-    the score of every right prediction, so that it costs next to no good text.
+    match how often they are right. For rejection each of these texts is measured
+    against its own language and, as if that were unknown, against the nearest
+    other one; the border lies half way between, or lower if it would cost more
+    than LOSS of the texts.
     """
     sample = _learning_sample(labelled, per_language)
     languages = tuple(sorted({r.lang for r in sample}))
     if not sample:
-        return LanguageModel((), np.zeros((0, 2 * BUCKETS), np.float32), np.zeros(0, np.float32), 0.0)
+        nothing = np.zeros((0, 2 * BUCKETS), np.float32)
+        return LanguageModel((), nothing, np.zeros(0, np.float32), nothing, 0.0)
     rng = np.random.default_rng(5)
     examples = []
     for row in sample:
@@ -106,17 +119,29 @@ def learn_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE,
         bias -= rate * np.float32(0.01) * error
         vectors[at] -= (rate * len(at) ** 0.5) * share[:, None] * back
     weights = (vectors @ softmax).T.copy()
-    threshold = 0.0
+    usual = _usual_ngrams(learn, len(languages))
+    border = 0.0
     if held:
         logits = np.array([weights[:, at] @ share + bias for at, share, _ in held])
         right = np.array([language for _, _, language in held])
         loss = {t: -np.log(_softmax(logits / t)[np.arange(len(right)), right] + 1e-9).mean() for t in np.geomspace(0.1, 10, 41)}
         temperature = np.float32(min(loss, key=loss.get))
         weights, bias = weights / temperature, bias / temperature
-        scores = _softmax(logits / temperature)
-        good = scores.max(1)[scores.argmax(1) == right]
-        threshold = 0.75 * min(0.5, float(good.min())) if len(good) else 0.0
-    return LanguageModel(languages, weights, bias, threshold)
+        near = np.array([usual[:, at] @ share for at, share, _ in held])
+        own = near[np.arange(len(right)), right]
+        near[np.arange(len(right)), right] = -np.inf
+        other = np.median(near.max(1)) if len(languages) > 1 else 0.0
+        border = float(min(np.quantile(own, LOSS), (np.median(own) + other) / 2))
+    return LanguageModel(languages, weights, bias, usual, border)
+
+
+def _usual_ngrams(examples: list, languages: int) -> np.ndarray:
+    """How much commoner than by chance each n-gram is in each language (logarithm); every text weighs the same."""
+    held = np.full((languages, 2 * BUCKETS), 0.0005)
+    for at, share, language in examples:
+        held[language, at] += share
+    of_length = held.reshape(languages, 2, BUCKETS)
+    return np.log(BUCKETS * of_length / of_length.sum(2, keepdims=True)).reshape(held.shape).astype(np.float32)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -124,9 +149,9 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(-1, keepdims=True)
 
 
-def _scores(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Probability of each language for each text."""
-    logits = np.zeros((len(offsets) - 1, len(model.languages)), np.float64)
+def _means(tables: list[np.ndarray], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Mean over each text's n-grams of what each of `tables` has for them; 0 for texts without any."""
+    sums = np.zeros((len(offsets) - 1, len(tables)), np.float64)
     counts = np.zeros(len(offsets) - 1)
     step = 1 << 20
     for start in range(0, len(data), step):
@@ -138,11 +163,11 @@ def _scores(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.n
         ends = offsets[1:][(offsets[1:] > start) & (offsets[1:] <= start + len(piece))] - start
         for part, grams in enumerate(_ngrams(piece, ends)[:, :inside[-1]]):
             counts[texts] += np.add.reduceat((grams > 0).astype(np.int64), first)
-            for k, row in enumerate(model.weights):
+            for k, row in enumerate(tables):
                 table = row[part * BUCKETS:(part + 1) * BUCKETS].copy()
                 table[0] = 0
-                logits[texts, k] += np.add.reduceat(table[grams], first, dtype=np.float64)
-    return _softmax(logits / np.maximum(counts, 1)[:, None] + model.bias)
+                sums[texts, k] += np.add.reduceat(table[grams], first, dtype=np.float64)
+    return sums / np.maximum(counts, 1)[:, None]
 
 
 def _identify(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -152,11 +177,15 @@ def _identify(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.nda
     known = letters[offsets[1:]] > letters[offsets[:-1]]
     for i in np.flatnonzero(~known).tolist():
         known[i] = any(c.isalpha() for c in data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace"))
-    best, score = np.full(len(known), len(model.languages)), np.zeros(len(known))
-    if model.languages and len(known):
-        scores = _scores(model, data, offsets)
-        best[known], score[known] = scores.argmax(1)[known], scores.max(1)[known]
-    return best, score, (best < len(model.languages)) & (score >= model.threshold)
+    count = len(model.languages)
+    best, score, accepted = np.full(len(known), count), np.zeros(len(known)), np.zeros(len(known), bool)
+    if count and len(known):
+        means = _means([*model.weights, *model.usual], data, offsets)
+        scores = _softmax(means[:, :count] + model.bias)
+        found = scores.argmax(1)
+        best[known], score[known] = found[known], scores.max(1)[known]
+        accepted = known & (means[np.arange(len(known)), count + found] > model.border)
+    return best, score, accepted
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -164,7 +193,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Returns `doc_id`, `lang_pred`, `score` (0 to 1) and `accepted`, one row for
     each input row. A text that is null or has no letter is `und`, scored 0 and
-    rejected, as is any text if the model has seen no language.
+    rejected, as is any text if the model has seen no language. Texts in a
+    language that the model hasn't seen are rejected too, under the name of the
+    nearest one, and so are those of one or two letters.
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,8 +3,10 @@
 Voters are insult words, shouting and abuse patterns, and words and word
 beginnings that labelled toxic texts hold far more often than others. A
 generative label model estimates, for each voter, how often it fires on toxic
-and on clean texts, and how much voters repeat each other. Its posterior labels
-train a linear classifier on all words, which scores every text.
+and on clean texts, and how much voters repeat each other. How far the given
+labels can be trusted is measured against the voters, so a label that most of
+them contradict is turned round. The posterior labels train a linear classifier
+on all words, which scores every text.
 """
 
 from __future__ import annotations
@@ -66,17 +68,19 @@ def _insult_buckets() -> np.ndarray:
     return _buckets(data, offsets)[0]
 
 
-def label_posteriors(votes: np.ndarray, labels: np.ndarray, rounds: int = 5) -> np.ndarray:
+def label_posteriors(votes: np.ndarray, labels: np.ndarray, rounds: int = 8) -> np.ndarray:
     """Probability that each text is toxic, by a generative model of its votes.
 
     `votes` has a row for each text and a column for each voter: 1 if it fires,
-    0 if it abstains. The given labels start the estimate and go on as a voter
-    that never abstains, so a wrong label can be outvoted. A voter's weight is
-    divided by how much it repeats others within a class.
+    0 if it abstains. That all voters are silent is a vote as well. A voter's
+    weight is divided by how much it repeats others within a class. The given
+    labels only start the estimate. After that they are one more voter, whose
+    error rates come from what the other voters say without it.
     """
-    votes, labels = votes.astype(np.float64), labels.astype(np.float64)
-    prior = np.log((labels.mean() + 1e-3) / (1 - labels.mean() + 1e-3))
-    posterior = np.where(labels > 0, 0.95, 0.05)
+    votes = np.c_[votes, ~votes.any(1)].astype(np.float64)
+    labels = labels.astype(np.int64)
+    given = np.stack([1 - labels, labels], 1)
+    posterior = np.where(labels > 0, 0.9, 0.1)
     for _ in range(rounds):
         classes = np.stack([1 - posterior, posterior])
         size = classes.sum(1)[:, None]
@@ -85,9 +89,11 @@ def label_posteriors(votes: np.ndarray, labels: np.ndarray, rounds: int = 5) ->
         covariance = spread.T @ spread / len(votes)
         deviation = np.sqrt(np.diag(covariance)) + 1e-9
         repeats = np.clip(covariance / deviation / deviation[:, None], 0, 1).sum(0)
-        said = (classes @ np.stack([1 - labels, labels], 1) + 0.5) / (size + 1)
-        score = prior + votes @ (np.log(fires[1] / fires[0]) / np.maximum(repeats, 1))
-        score += np.log(said[1] / said[0])[labels.astype(int)]
+        heard = np.log(size[1, 0] / size[0, 0]) + votes @ (np.log(fires[1] / fires[0]) / np.maximum(repeats, 1))
+        alone = 1 / (1 + np.exp(-np.clip(heard, -30, 30)))
+        said = np.stack([1 - alone, alone]) @ given + 0.5
+        said /= said.sum(1, keepdims=True)
+        score = heard + np.log(said[1] / said[0])[labels]
         posterior = np.clip(1 / (1 + np.exp(-np.clip(score, -30, 30))), 0.001, 0.999)
     return posterior
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stockline.llm.language import document_languages, drop_rejected, identify_languages, learn_languages
 from stockline.llm.line_quality import Lines, LineModel, decode_lines, document_quality, judge_documents, learn_line_model
-from stockline.llm.toxicity import document_toxicity, learn_toxicity, score_toxicity
+from stockline.llm.toxicity import document_toxicity, label_posteriors, learn_toxicity, score_toxicity
 
 ODD = [(1, None), (2, ""), (3, " \n\t "), (4, "123 !?"), (5, "é"), (6, "你好"), (7, "x" * 200_000), (8, "a\n" * 3000)]
 
@@ -37,6 +37,35 @@ def test_languages_of_odd_rows(spark, data_dir, odd):
     assert {(r.lang_pred, r.accepted) for r in identify_languages(odd, nothing).collect()} == {("und", False)}
 
 
+@pytest.mark.parametrize("unknown", ["de", "en", "es", "fr"])
+def test_unknown_language_is_rejected(spark, data_dir, unknown):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("length(text) > 100 and lang is not null")
+    model = learn_languages(docs.where(F.col("lang") != unknown))
+    accepted = {r.strange: r.share for r in identify_languages(docs, model).join(docs.select("doc_id", "lang"), "doc_id")
+                .groupBy((F.col("lang") == unknown).alias("strange")).agg(F.avg(F.col("accepted").cast("int")).alias("share")).collect()}
+    assert accepted[False] > 0.99 and accepted[True] < 0.05
+
+
+def test_voters_mend_wrong_labels():
+    # Made-up votes: 30 voters that seldom fire on clean texts, ten of them alike, and a fifth of the labels turned round.
+    rng = np.random.default_rng(4)
+    truth = rng.random(3000) < 0.3
+    votes = rng.random((3000, 30)) < np.where(truth[:, None], 0.35, 0.005)
+    votes[:, 20:] = votes[:, [0]]
+    wrong = rng.random(3000) < 0.2
+    found = label_posteriors(votes, truth ^ wrong) > 0.5
+    assert (found == truth)[wrong].mean() > 0.9 and (found == truth)[~wrong].mean() > 0.97
+
+
+def test_toxicity_learned_from_partly_wrong_labels(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    # Every seventh label is turned round for this test.
+    turned = labels.withColumn("toxic", F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, 1 - F.col("toxic")).otherwise(F.col("toxic")))
+    rows = score_toxicity(docs, learn_toxicity(docs, turned)).join(labels, "doc_id").groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()
+    share = {r.toxic: r.share for r in rows}
+    assert share[1] > 0.85 and share[0] < 0.02
+
+
 def test_toxicity_held_out(spark, data_dir):
     found = document_toxicity(spark, f"{data_dir}/sf0.1").where("held_out")
     rows = found.join(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id").select("score", "predicted", "toxic").toPandas()
