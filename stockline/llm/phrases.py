@@ -39,6 +39,8 @@ BEST = 2000
 GROUP_SUFFIXES = 1 << 18
 #: A pair is spread over groups if it has more than this part of all suffixes.
 HEAVY_PART = 1024
+#: Bytes of text that a task splits into words at once.
+AT_ONCE = 1 << 20
 #: 64-bit words of the table that marks frequent pairs. Its size is fixed; a pair
 #: marked by mistake costs time but changes no count.
 MARKS = 1 << 19
@@ -103,7 +105,7 @@ def _in_slices(rows: pa.RecordBatch, size: int = 1 << 16) -> Iterator[pa.RecordB
 
 def _count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (lang, word, pair, n): counts of words, of pairs (by hash) and of all words of a language."""
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, AT_ONCE):
         words, langs = split_words(batch.column("text")), batch.column("lang").dictionary_encode()
         lang = langs.indices.to_numpy().astype(np.int64)[words.text]
         keys, count = _counted(lang * len(words.names) + words.code)
@@ -144,7 +146,7 @@ def _deal_suffixes(docs: DataFrame, marks: np.ndarray, heavy: np.ndarray, groups
     """Suffixes of two to four words that begin with a frequent pair, equal ones of a batch counted together."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, AT_ONCE):
             words, langs = split_words(batch.column("text")), batch.column("lang").dictionary_encode()
             pairs = _pair_hashes(words, langs)
             place, bit = _mark(pairs)
