@@ -1,28 +1,43 @@
 """Part lists of other dealer systems, whose CSV headers differ from ours.
 
-Each standard column has a list of header names known from such exports,
-written without case, spaces and signs. A file's header takes the column whose
-list names it; when several headers fit one column, the name listed first wins.
-Only header names are looked at on the driver; Spark reads and types the rows.
+A header is taken apart into words, short forms are written out, and the column
+whose description shares most words with it gets it: `Unit Cost` is a cost,
+`Unit Price` a price. Only header names are looked at on the driver; Spark reads
+and types the rows.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockline.functions.text import squeeze_ws
 
-KNOWN_HEADERS = {
-    "part_number": ["partno", "partnumber", "pn"],
-    "description": ["desc", "description", "productdescription"],
-    "cost_per_unit": ["cost", "unitcost"],
-    "quantity": ["oh", "onhand", "quantity", "qty", "stock"],
-    "price": ["price", "unitprice", "value"],
-    "months_no_sale": ["mns", "monthsnosale"],
-    "supplier_name": ["supplier", "brand", "manufacturer", "provider"],
-    "model": ["model", "productmodel"],
-    "year": ["year", "modelyear"],
+#: Short forms in headers of stock lists, written out.
+SHORT_FORMS = {
+    "desc": "description",
+    "mfr": "manufacturer",
+    "mns": "months no sale",
+    "no": "number",
+    "num": "number",
+    "oh": "on hand",
+    "pn": "part number",
+    "qty": "quantity",
+    "yr": "year",
+}
+#: Phrases that say what a column of ours holds. A header must have all words of one of them.
+MEANINGS = {
+    "part_number": ["part number", "item number", "stock code", "sku"],
+    "description": ["description", "item name", "part name"],
+    "cost_per_unit": ["cost", "unit cost", "purchase price", "dealer net"],
+    "quantity": ["quantity", "on hand", "quantity on hand", "units in stock", "stock"],
+    "price": ["price", "unit price", "retail price", "list price", "value"],
+    "months_no_sale": ["months no sale", "months without sale", "months since sale", "months unsold"],
+    "supplier_name": ["supplier", "supplier name", "manufacturer", "vendor", "brand"],
+    "model": ["model"],
+    "year": ["year", "model year"],
 }
 OPTIONAL = {"model", "year"}
 NUMBERS = {"quantity": "double", "price": "double", "months_no_sale": "int", "cost_per_unit": "double"}
@@ -30,14 +45,30 @@ STANDARD_COLUMNS = ["name", "category", "part_number", "description", "additiona
                     "year", "make", "model", "months_no_sale", "cost_per_unit"]
 
 
+def header_words(header: str) -> set[str]:
+    """Lower-case words of a header; dots only shorten (`O.H.`), other signs and a capital after a small letter separate."""
+    spaced = re.sub(r"(?<=[a-z])(?=[A-Z])|[\W_]+", " ", header.replace(".", ""))
+    return set(" ".join(SHORT_FORMS.get(word, word) for word in spaced.lower().split()).split())
+
+
 def match_headers(headers: list[str]) -> dict[str, str]:
-    """The file's header for each standard column; a column that must be there and isn't is an error."""
-    plain = {"".join(c for c in header.lower() if c.isalnum()): header for header in reversed(headers)}
-    found = {column: next((plain[name] for name in names if name in plain), None) for column, names in KNOWN_HEADERS.items()}
-    absent = [column for column, header in found.items() if header is None and column not in OPTIONAL]
+    """The file's header for each standard column; a column that must be there and isn't is an error.
+
+    The longest phrase that a header holds decides its column. If several headers
+    fit one column, the one with the longest phrase wins, then the one with the
+    fewest other words, then the first.
+    """
+    fits: dict[str, tuple] = {}
+    for place, header in enumerate(headers):
+        words = header_words(header)
+        size, column = max(((len(phrase.split()), column) for column, phrases in MEANINGS.items() for phrase in phrases
+                            if words.issuperset(phrase.split())), default=(0, None), key=lambda fit: fit[0])
+        if column:
+            fits[column] = min(fits.get(column, (0,)), (-size, len(words), place, header))
+    absent = [column for column in MEANINGS if column not in fits and column not in OPTIONAL]
     if absent:
         raise ValueError(f"no header for {', '.join(absent)} among {', '.join(headers)}")
-    return {column: header for column, header in found.items() if header is not None}
+    return {column: fits[column][-1] for column in MEANINGS if column in fits}
 
 
 def map_foreign_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -66,6 +66,14 @@ def test_foreign_headers_in_odd_spelling():
         match_headers(["part number", "desc"])
 
 
+def test_best_of_several_foreign_headers():
+    headers = ["Item", "ItemNumber", "Retail Price USD", "Purchase Price", "Price", "retail price", "Part Name", "Stock", "Qty on hand",
+               "Months since last sale", "Vendor"]
+    assert match_headers(headers) == {
+        "part_number": "ItemNumber", "description": "Part Name", "cost_per_unit": "Purchase Price", "quantity": "Qty on hand",
+        "price": "retail price", "months_no_sale": "Months since last sale", "supplier_name": "Vendor"}
+
+
 def test_foreign_rows(spark, scratch):
     # Made-up export of another dealer system.
     path = os.path.join(scratch, "foreign.csv")
