@@ -72,3 +72,10 @@ def reorder_plan(df: DataFrame) -> DataFrame:
         .cast("bigint")
     )
     return out.withColumn("reorder_point", reorder).drop("_daily", "_sigma")
+
+
+def score_parts(features: DataFrame, demand_model, risk_model) -> DataFrame:
+    """Feature rows with demand, risk, status and reorder plan, by models trained before."""
+    from stockline.operators.scoring import with_demand, with_risk
+
+    return reorder_plan(with_part_status(with_risk(with_demand(features, demand_model), risk_model)))
