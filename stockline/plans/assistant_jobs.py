@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockline.operators import assistant, model_reports
+from stockline.operators.boosted_demand import forecast_demand
 from stockline.operators.learn import DEMAND_FEATURES, RISK_FEATURES
 from stockline.operators.scoring import demand_attribution as attribution_rows
 from stockline.operators.star import STAR_COLUMNS
@@ -81,6 +82,12 @@ def demand_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attribution_rows(run.features, run.demand_model)
 
 
+def boosted_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """12-month sales by boosted trees, with every feature's part, beside the linear model's forecast."""
+    run = inventory_run(spark, tables_dir)
+    return forecast_demand(run.features, run.demand_model, run.path("models/boosted_demand"))
+
+
 def regression_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     preds = inventory_run(spark, tables_dir).demand_model.predictions
     return model_reports.regression_metrics(preds.filter(F.col("split") == "test"))

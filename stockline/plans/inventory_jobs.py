@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stockline.operators import ingest as ingest_ops
 from stockline.operators import metrics, reports, star
 from stockline.operators.clean import duplicate_part_report
+from stockline.operators.price_position import price_position
 from stockline.plans.inventory import InventoryRun, shared_run
 from stockline.session import new_workspace
 
@@ -139,6 +140,11 @@ def price_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.price_quantiles_by_category(inventory_run(spark, tables_dir).cleaned)
 
 
+def dealer_price_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each dealer's median and 75th-percentile price per part category beside those of all dealers."""
+    return price_position(inventory_run(spark, tables_dir).cleaned, new_workspace(spark, "price-summaries"))
+
+
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.class_balance(inventory_run(spark, tables_dir).cleaned)
 
