@@ -10,6 +10,7 @@ from stockline.operators.boosted_demand import forecast_demand
 from stockline.operators.learn import DEMAND_FEATURES, RISK_FEATURES
 from stockline.operators.scoring import demand_attribution as attribution_rows
 from stockline.operators.star import STAR_COLUMNS
+from stockline.operators.vector_index import build_index, search_index
 from stockline.plans.inventory_jobs import inventory_run
 from stockline.session import new_workspace
 from stockline.sources.tables import materialize, read_table
@@ -71,6 +72,13 @@ def table_description_retrieval(spark: SparkSession, tables_dir: str, query_ids:
     return assistant.nearest_descriptions(vectors, queries, k)
 
 
+def batch_description_retrieval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most similar stored vectors for every stored vector, through an index that stays in the work folder."""
+    vectors, folder = read_table(spark, tables_dir, "embeddings"), new_workspace(spark, "vector-index")
+    build_index(vectors, folder)
+    return search_index(vectors.select(F.col("vec_id").alias("query_id"), "embedding"), folder)
+
+
 # ---- model training and reports --------------------------------------------------
 
 def demand_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
