@@ -40,7 +40,7 @@ def find_exact_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, all columns as they were."""
+    """The documents that stay, all columns as they were. `doc_id` must be unique: rows that share one stay or go together."""
     dropped = find_exact_copies(docs).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 

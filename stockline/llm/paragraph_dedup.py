@@ -99,15 +99,16 @@ def drop_repeated_paragraphs(docs: DataFrame, percent: int = 80, least_words: in
     All columns stay; only `text` changes. A document that loses all its words is
     dropped. Documents without repeated paragraphs are as before.
     """
+    gone_lines = _new_name(docs, "removed_lines")
     removed = (find_repeated_paragraphs(docs, percent, least_words).where("removed")
-               .groupBy("doc_id").agg(F.collect_list("line").alias("_removed_lines")))
+               .groupBy("doc_id").agg(F.collect_list("line").alias(gone_lines)))
     schema = docs.schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             texts = batch.column("text").to_pylist()
             keep = np.ones(len(texts), bool)
-            for i, lines in enumerate(batch.column("_removed_lines").to_pylist()):
+            for i, lines in enumerate(batch.column(gone_lines).to_pylist()):
                 if lines:
                     gone = set(lines)
                     texts[i] = "\n".join(x for k, x in enumerate(texts[i].split("\n")) if k not in gone)
@@ -115,7 +116,15 @@ def drop_repeated_paragraphs(docs: DataFrame, percent: int = 80, least_words: in
             columns = [pa.array(texts, batch.schema.field("text").type) if f.name == "text" else batch.column(f.name) for f in schema]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names).filter(pa.array(keep))
 
-    return docs.join(removed, "doc_id", "left").select(*docs.columns, "_removed_lines").mapInArrow(cut, schema)
+    return docs.join(removed, "doc_id", "left").select(*docs.columns, gone_lines).mapInArrow(cut, schema)
+
+
+def _new_name(docs: DataFrame, name: str) -> str:
+    """`name`, with underscores behind it as long as `docs` has such a column."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def find_repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = LEAST_WORDS, least_run: int = LEAST_RUN) -> DataFrame:
@@ -144,21 +153,22 @@ def drop_repeated_passages(docs: DataFrame, percent: int = 80, least_words: int
     lines = find_repeated_paragraphs(docs, percent, least_words).where("removed").select(
         "doc_id", F.col("line").alias("first"), F.lit(0).alias("n_words"))
     runs = find_shared_runs(docs, least_run).select("doc_id", F.col("first_word").alias("first"), "n_words")
-    removed = lines.union(runs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "n_words")).alias("_removed"))
+    gone_parts = _new_name(docs, "removed_parts")
+    removed = lines.union(runs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "n_words")).alias(gone_parts))
     schema = docs.schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             texts = batch.column("text").to_pylist()
             keep = np.ones(len(texts), bool)
-            for i, parts in enumerate(batch.column("_removed").to_pylist()):
+            for i, parts in enumerate(batch.column(gone_parts).to_pylist()):
                 if parts:
                     texts[i] = _without(batch.column("text").slice(i, 1), [(p["first"], p["n_words"]) for p in parts])
                     keep[i] = bool(texts[i].strip())
             columns = [pa.array(texts, batch.schema.field("text").type) if f.name == "text" else batch.column(f.name) for f in schema]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names).filter(pa.array(keep))
 
-    return docs.join(removed, "doc_id", "left").select(*docs.columns, "_removed").mapInArrow(cut, schema)
+    return docs.join(removed, "doc_id", "left").select(*docs.columns, gone_parts).mapInArrow(cut, schema)
 
 
 def _without(text: pa.Array, parts: list[tuple[int, int]]) -> str:

@@ -2,7 +2,7 @@
 
 import random
 
-from stockline.llm.paragraph_dedup import drop_repeated_paragraphs, find_repeated_paragraphs
+from stockline.llm.paragraph_dedup import drop_repeated_paragraphs, drop_repeated_passages, find_repeated_paragraphs
 from test_near_copies import brute_components, edited
 
 
@@ -46,3 +46,10 @@ def test_real_documents(spark, data_dir):
     expected = brute({r.doc_id: r.text for r in docs.collect()})
     assert expected and {tuple(r) for r in find_repeated_paragraphs(docs).collect()} == expected
     assert find_repeated_paragraphs(docs.limit(0)).collect() == []
+
+
+def test_clashing_column_names(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text, 5, "a"), (2, f"{text}\nmore", 6, "b")], "doc_id long, text string, removed_parts int, Removed_Lines string")
+    for drop in (drop_repeated_passages, drop_repeated_paragraphs):
+        assert sorted(map(tuple, drop(docs).collect())) == [(1, text, 5, "a"), (2, "more", 6, "b")]
