@@ -389,6 +389,16 @@ def reorder_alerts(scored: DataFrame) -> DataFrame:
                        (F.col("reorder_point") - F.col("quantity")).alias("shortfall"))
 
 
+def reorder_budget(scored: DataFrame) -> DataFrame:
+    """Per dealer: the cost of filling every reorder alert up to its reorder point, beside the money in obsolete stock."""
+    alert = (F.col("reorder_point") > 0) & (F.col("quantity") <= F.col("reorder_point"))
+    cost = F.when(alert, (F.col("reorder_point") - F.col("quantity")) * F.col("cost_per_unit"))
+    totals = scored.groupBy("dealer_id").agg(
+        F.count_if(alert).alias("alert_parts"), F.coalesce(F.sum(cost), F.lit(0.0)).alias("restock_cost"),
+        F.coalesce(F.sum(F.when(F.col("months_no_sale") > 12, F.col("total_cost"))), F.lit(0.0)).alias("obsolete_cost"))
+    return totals.withColumn("obsolete_share", F.when(F.col("restock_cost") > 0, F.col("obsolete_cost") / F.col("restock_cost")))
+
+
 def dealer_status_mix(scored: DataFrame) -> DataFrame:
     """Per dealer and stock status: parts, units on hand and stock value at cost."""
     return scored.groupBy("dealer_id", "part_status").agg(

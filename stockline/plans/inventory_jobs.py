@@ -285,6 +285,11 @@ def reorder_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.reorder_alerts(inventory_run(spark, tables_dir).scored)
 
 
+def reorder_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dealer, what restocking all reorder alerts costs and what share of that money obsolete stock ties up."""
+    return reports.reorder_budget(inventory_run(spark, tables_dir).scored)
+
+
 def dealer_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each dealer's stock splits over essential, active, idle and obsolete parts."""
     return reports.dealer_status_mix(inventory_run(spark, tables_dir).scored)
