@@ -11,14 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockline.llm.crowds import PARTS, for_each_part, part_of, parts_held
+
 
 def _rehang(links: DataFrame, smaller_side: bool) -> DataFrame:
     """One half round: links (node, parent) with parent < node."""
     both = links.select("node", F.col("parent").alias("seen"))
     if not smaller_side:
         both = both.union(links.select(F.col("parent").alias("node"), F.col("node").alias("seen")))
-    lowest = both.groupBy("node").agg(F.least(F.min("seen"), F.col("node")).alias("lowest"))
-    moved = both.join(lowest, "node")
+    # A node with very many links meets them in parts.
+    both = both.withColumn("part", part_of(PARTS, "seen"))
+    lowest = both.groupBy("node").agg(F.least(F.min("seen"), F.col("node")).alias("lowest"), parts_held())
+    moved = both.join(for_each_part(lowest), ["node", "part"])
     kept = F.col("seen") <= F.col("node") if smaller_side else F.col("seen") > F.col("node")
     hung = moved.where(kept).select(F.col("seen").alias("node"), F.col("lowest").alias("parent"))
     own = lowest.select("node", F.col("lowest").alias("parent"))

@@ -1,0 +1,37 @@
+"""Join rows with a value of their group, however many rows the group has.
+
+The rows of a large group are dealt into parts, and its value is sent only to
+the parts that hold rows of it. So no task reads a whole group, and the values
+are never more numerous than the rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Parts of a large group.
+PARTS = 64
+#: Rows beyond which a group is large.
+CROWD = 1000
+
+
+def parts_held() -> Column:
+    """Aggregate of a group's rows: the parts that hold some of them, as bits."""
+    return F.expr("bit_or(shiftleft(1L, part))").alias("held")
+
+
+def parts_for(rows: Column) -> Column:
+    """Number of parts for a group of so many rows."""
+    return F.when(rows > CROWD, PARTS).otherwise(1)
+
+
+def part_of(parts: Column | int, *place: str) -> Column:
+    """A row's part, by the columns that tell it from others of its group."""
+    return F.pmod(F.xxhash64(*place), F.lit(parts) if isinstance(parts, int) else parts).cast("int").alias("part")
+
+
+def for_each_part(groups: DataFrame) -> DataFrame:
+    """One row for each part in `held`, which becomes `part`."""
+    bits = F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda bit: F.getbit(F.col("held"), bit) == 1)
+    return groups.withColumn("part", F.explode(F.when(F.col("held") == 1, F.array(F.lit(0))).otherwise(bits))).drop("held")

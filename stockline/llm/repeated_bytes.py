@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockline.llm.crowds import for_each_part, part_of, parts_for, parts_held
 from stockline.llm.membership import likely_members
 from stockline.llm.near_copies import sorted_groups
 from stockline.llm.suffix_order import common_prefixes, suffix_order
@@ -160,12 +161,14 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spark = docs.sparkSession
     every = materialize(find_stretches(docs, length), new_workspace(spark, "windows"))
     anchors = (every.groupBy("anchor")
-               .agg(F.count("*").alias("places"), (F.min("content") != F.max("content")).alias("mixed")).where("places > 1"))
+               .agg(F.count("*").alias("places"), (F.min("content") != F.max("content")).alias("mixed")).where("places > 1")
+               .select("anchor", "mixed", parts_for(F.col("places")).alias("parts")))
     anchors = materialize(anchors, new_workspace(spark, "anchors"))
     found = materialize(likely_members(every, "anchor", anchors).join(anchors.hint("merge"), "anchor"),
                         new_workspace(spark, "stretches"))
-    kinds = (found.where("mixed").groupBy("anchor", "content")
-             .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("at")))
+    mixed = found.where("mixed").withColumn("part", part_of(F.col("parts"), "doc_id", "start"))
+    kinds = (mixed.groupBy("anchor", "content")
+             .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("at"), parts_held()))
     kinds = materialize(kinds, new_workspace(spark, "kinds"))
     # Anchors all of whose stretches have copies need no comparison.
     open_anchors = kinds.groupBy("anchor").agg(F.count("*").alias("members"), F.min("copies").alias("least")).where("least = 1")
@@ -188,9 +191,12 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .mapInArrow(cut, "anchor long, content long, members long, bytes binary"), new_workspace(spark, "bytes"))
     partly = (_compare_stretches(stretches.where(F.col("members") <= CROWD), length)
               .union(_count_windows(stretches.where(F.col("members") > CROWD), length)))
-    copied = kinds.where("copies > 1").select("anchor", "content")
-    whole = found.where("not mixed").unionByName(found.where("mixed").join(copied, ["anchor", "content"], "left_semi").select(found.columns))
-    single = found.where("mixed").join(copied, ["anchor", "content"], "left_anti").join(partly, ["anchor", "content"])
+    copied = for_each_part(kinds.where("copies > 1").select("anchor", "content", "held"))
+    places = ["doc_id", "start", "windows"]
+    whole = found.where("not mixed").select(places).union(
+        mixed.join(copied, ["anchor", "content", "part"], "left_semi").select(places))
+    # A stretch without a copy is the first of its kind.
+    single = kinds.where("copies = 1").select("anchor", "content", "at.*").join(partly, ["anchor", "content"])
     start = F.col("start")
     return whole.select("doc_id", start.alias("first"), (start + F.col("windows") - 1).alias("last")).union(
         single.select("doc_id", (start + F.col("first")).alias("first"), (start + F.col("last")).alias("last")))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockline.llm.crowds import for_each_part, part_of, parts_for, parts_held
 from stockline.llm.membership import likely_members
 from stockline.llm.text_arrays import mix, power_tables, small_batches, text_bytes, window_hashes, word_hashes
 from stockline.session import new_workspace
@@ -81,7 +82,7 @@ def find_stretches(docs: DataFrame, least: int = LEAST_RUN) -> DataFrame:
 
 
 def _window_rows(docs: DataFrame, asked: DataFrame, least: int) -> DataFrame:
-    """(doc_id, start, anchor, window): hash of each window of the `stretches` asked for."""
+    """(doc_id, start, anchor, parts, window): hash of each window of the `stretches` asked for."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -89,7 +90,7 @@ def _window_rows(docs: DataFrame, asked: DataFrame, least: int) -> DataFrame:
             spans = _span_hashes(hashes, np.arange(len(hashes) - least + 1), least).view(np.int64)
             lists = batch.column("stretches")
             text = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False))
-            start, count, anchor = (lists.flatten().field(k).to_numpy() for k in range(3))
+            start, count, anchor, parts = (lists.flatten().field(k).to_numpy() for k in range(4))
             ends = np.cumsum(count, dtype=np.int64)
             for a in range(0, len(count), PIECE >> 5):
                 part = slice(a, a + (PIECE >> 5))
@@ -98,13 +99,13 @@ def _window_rows(docs: DataFrame, asked: DataFrame, least: int) -> DataFrame:
                 row = np.repeat(text[part], n)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(row)), pa.array(at, pa.int32()), pa.array(np.repeat(anchor[part], n)),
-                     pa.array(spans[first[row] + at])],
-                    names=["doc_id", "start", "anchor", "window"])
+                     pa.array(np.repeat(parts[part], n)), pa.array(spans[first[row] + at])],
+                    names=["doc_id", "start", "anchor", "parts", "window"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = likely_members(docs.select("doc_id", "text"), "doc_id", asked.select("doc_id"))
     return (texts.join(asked.hint("merge"), "doc_id").select("doc_id", "text", "stretches")
-            .mapInArrow(cut, f"doc_id {kind}, start int, anchor long, window long"))
+            .mapInArrow(cut, f"doc_id {kind}, start int, anchor long, parts int, window long"))
 
 
 def find_shared_runs(docs: DataFrame, least: int = LEAST_RUN) -> DataFrame:
@@ -118,20 +119,23 @@ def find_shared_runs(docs: DataFrame, least: int = LEAST_RUN) -> DataFrame:
     spark = docs.sparkSession
     every = materialize(find_stretches(docs, least), new_workspace(spark, "stretches"))
     anchors = (every.groupBy("anchor").agg(F.count("*").alias("places"), (F.min("content") != F.max("content")).alias("mixed"))
-               .where("places > 1").select("anchor", "mixed"))
+               .where("places > 1").select("anchor", "mixed", parts_for(F.col("places")).alias("parts")))
     anchors = materialize(anchors, new_workspace(spark, "anchors"))
     found = materialize(likely_members(every, "anchor", anchors).join(anchors.hint("merge"), "anchor"),
                         new_workspace(spark, "repeated"))
     place = F.struct("doc_id", "start")
-    kinds = materialize(found.groupBy("anchor", "content", "mixed", "windows")
-                        .agg(F.count("*").alias("copies"), F.min(place).alias("at")), new_workspace(spark, "kinds"))
-    whole = (found.join(kinds.where("copies > 1").select("anchor", "content", "at"), ["anchor", "content"])
+    part = part_of(F.col("parts"), "doc_id", "start")
+    found = found.withColumn("part", part)
+    kinds = materialize(found.groupBy("anchor", "content", "mixed", "parts", "windows")
+                        .agg(F.count("*").alias("copies"), F.min(place).alias("at"), parts_held()), new_workspace(spark, "kinds"))
+    copied = for_each_part(kinds.where("copies > 1").select("anchor", "content", "at", "held"))
+    whole = (found.join(copied, ["anchor", "content", "part"])
              .where(place > F.col("at")).select("doc_id", "start", "windows", "at"))
     # The first copy of each kind stands for all: its windows may stand earlier in another kind.
-    asked = kinds.where("mixed").groupBy("at.doc_id").agg(F.collect_list(F.struct("at.start", "windows", "anchor")).alias("stretches"))
-    windows = materialize(_window_rows(docs, asked, least), new_workspace(spark, "windows"))
-    firsts = windows.groupBy("anchor", "window").agg(F.count("*").alias("copies"), F.min(place).alias("at")).where("copies > 1")
-    single = (windows.join(firsts, ["anchor", "window"]).where(place > F.col("at"))
+    asked = kinds.where("mixed").groupBy("at.doc_id").agg(F.collect_list(F.struct("at.start", "windows", "anchor", "parts")).alias("stretches"))
+    windows = materialize(_window_rows(docs, asked, least), new_workspace(spark, "windows")).withColumn("part", part)
+    firsts = windows.groupBy("anchor", "window").agg(F.count("*").alias("copies"), F.min(place).alias("at"), parts_held())
+    single = (windows.join(for_each_part(firsts.where("copies > 1")), ["anchor", "window", "part"]).where(place > F.col("at"))
               .select("doc_id", "start", F.lit(1).alias("windows"), "at"))
     # Stretches and windows that follow each other in both places make one run.
     shift = F.col("start") - F.col("at.start")

@@ -1,0 +1,26 @@
+"""Looking up a value of each row's group equals a plain join, also where one group holds most rows."""
+
+from pyspark.sql import functions as F
+
+from stockline.llm.components import connected_components
+from stockline.llm.crowds import CROWD, for_each_part, part_of, parts_for, parts_held
+
+
+def test_every_row_finds_its_group_once(spark):
+    sizes = {"crowd": 3 * CROWD, "pair": 2, "one": 1, "border": CROWD, None: 3}
+    rows = spark.createDataFrame([(key, i) for key, n in sizes.items() for i in range(n)], "key string, place int")
+    parts = rows.groupBy("key").agg(parts_for(F.count("*")).alias("parts"))
+    rows = rows.join(parts, "key").withColumn("part", part_of(F.col("parts"), "place"))
+    groups = for_each_part(rows.groupBy("key").agg(F.count("*").alias("size"), parts_held()))
+    assert groups.count() > 3 + 32
+    joined = rows.join(groups, ["key", "part"])
+    got = {(r.key, r.size): (r.n, r.places) for r in joined.groupBy("key", "size").agg(
+        F.count("*").alias("n"), F.count_distinct("place").alias("places")).collect()}
+    assert got == {(key, n): (n, n) for key, n in sizes.items() if key}
+
+
+def test_node_with_very_many_links(spark):
+    links = [(0, i) for i in range(1, 2500)] + [(i, i + 10_000) for i in range(1, 2500, 7)] + [(50_001, 50_002)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    nodes = {x for link in links for x in link}
+    assert found == {x: 50_001 if x > 50_000 else 0 for x in nodes}
