@@ -20,6 +20,15 @@ def attach_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "le
     return big.join(materialize(small, new_workspace(small.sparkSession, "small")), on, how)
 
 
+def null_safe_anti_join(new: DataFrame, stored: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of ``new`` with no equal row in ``stored`` (nulls compare equal)."""
+    cond = None
+    for c in cols:
+        eq = new[c].eqNullSafe(stored[c])
+        cond = eq if cond is None else cond & eq
+    return new.join(stored, cond, "left_anti")
+
+
 def align_concat(frames: list[DataFrame], key: str) -> DataFrame:
     """Combine result frames that share a key column into one row per key.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -119,11 +120,11 @@ def brand_folding(cleaned: DataFrame, brand_keys: list[str] | None = None) -> Da
     return cleaned.select(*KEY, "supplier_name", brand.otherwise(name).alias("brand"))
 
 
-def part_display_name(cleaned: DataFrame, words: int = 5) -> DataFrame:
-    """First five words of the description, then `` - `` and the part number."""
+def part_display_name(cleaned: DataFrame, words: int = 5, keep: Sequence[str] = ()) -> DataFrame:
+    """First five words of the description, then `` - `` and the part number; columns in `keep` stay."""
     text = F.coalesce(squeeze_ws(F.col("description")), F.lit("No description"))
     head = F.array_join(F.slice(F.split(text, " "), 1, words), " ")
-    return cleaned.select(*KEY, F.concat(head, F.lit(" - "), F.col("part_number")).alias("display_name"))
+    return cleaned.select(*KEY, F.concat(head, F.lit(" - "), F.col("part_number")).alias("display_name"), *keep)
 
 
 def first_word(c: Column) -> Column:

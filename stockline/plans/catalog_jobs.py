@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockline.operators import catalog, crawl, fitment, repair_orders
+from stockline.operators import catalog, crawl, fitment, repair_orders, vehicles
 from stockline.plans.inventory_jobs import inventory_run
 from stockline.session import new_workspace
 from stockline.sources.tables import materialize, read_table
@@ -122,6 +122,18 @@ def fitment_sheet_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
+def vehicle_fitment_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parts and vehicles known from supplier sheets or the crawled catalogue; the merged table is written."""
+    rows = fitment.fitment_rows(read_table(spark, tables_dir, "fitment_sheet"))
+    items = crawl.clean_items(read_table(spark, tables_dir, "catalog_items"))
+    return materialize(vehicles.merge_fitment(rows, items), new_workspace(spark, "vehicle-fitment"))
+
+
+def stock_listing_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dealer's cleaned inventory as a catalogue upload sheet."""
+    return vehicles.listing_sheet(inventory_run(spark, tables_dir).cleaned, vehicle_fitment_merge(spark, tables_dir))
+
+
 # ---- crawl output --------------------------------------------------------------
 
 def catalog_url_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,3 +162,8 @@ def repair_order_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repair_order_sourcing_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = repair_orders.parse_repair_orders(read_table(spark, tables_dir, "repair_orders"))
     return repair_orders.sourcing_gaps(parsed, inventory_run(spark, tables_dir).cleaned)
+
+
+def repair_order_sourcing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every part on every repair order, a dealer that can supply it."""
+    return repair_orders.sourcing_plan(read_table(spark, tables_dir, "repair_orders"), inventory_run(spark, tables_dir).cleaned)

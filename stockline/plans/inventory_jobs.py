@@ -6,15 +6,19 @@ cleaned, feature, model and scored stages are built once and reused.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockline.operators import ingest as ingest_ops
-from stockline.operators import metrics, reports, star
-from stockline.operators.clean import duplicate_part_report
+from stockline.operators import metrics, reports, snapshots, star
+from stockline.operators.clean import clean_extract, duplicate_part_report
 from stockline.operators.price_position import price_position
+from stockline.operators.scoring import demand_scores
 from stockline.plans.inventory import InventoryRun, shared_run
 from stockline.session import new_workspace
+from stockline.sources.tables import materialize
 
 KEY = ["dealer_id", "part_number"]
 
@@ -170,6 +174,17 @@ def demand_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory_run(spark, tables_dir).demand
 
 
+def demand_score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each dealer's demand scores moved during the last month, by today's model on both dates."""
+    run = inventory_run(spark, tables_dir)
+    month_ago = run.as_of.replace(day=1) - dt.timedelta(days=1)
+    lines = snapshots.lines_as_seen(run.typed_lines, month_ago, run.as_of)
+    folder = new_workspace(spark, "month-ago")
+    cleaned = materialize(clean_extract(lines, month_ago), f"{folder}/cleaned")
+    features = materialize(metrics.feature_table(cleaned, month_ago), f"{folder}/features")
+    return snapshots.demand_drift(demand_scores(features, run.demand_model), run.demand)
+
+
 def part_status_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory_run(spark, tables_dir).scored.select(*KEY, "months_no_sale", "demand", "part_status")
 
