@@ -4,8 +4,8 @@ Appends and merges write their rows to a folder of their own, which nobody reads
 yet. One file in the log then makes these rows visible and, after a merge, takes
 the merged ones out of sight. So readers and appends at work during a merge, or
 a stop in its middle, neither lose nor double a row. Replaced files stay for
-readers that still need them; storage may expire them by age. One merge may be
-at work at a time.
+readers that still need them; nothing here deletes any. One merge may be at work
+at a time.
 
 The log has one entry for each make, year and write. Like the file list that
 Spark itself keeps, the visible entries pass the driver, so that only their
