@@ -85,7 +85,7 @@ FROM p WHERE part_number IN (SELECT part_number FROM cover) AND price > 500
 
 FULL_COVERAGE_POPULARITY_SQL = BULK_BASE_SQL + "," + _covering(2000, 2024) + "," + _COUNTS + """
 SELECT p.part_number, p.price, CAST(coalesce(c.model_count, 0) AS INTEGER) AS model_count, p.months_no_sale,
-       coalesce(c.model_count, 0) / (1 + p.months_no_sale) AS popularity
+       coalesce(c.model_count, 0) / nullif(1 + p.months_no_sale, 0) AS popularity
 FROM p LEFT JOIN counts c USING (part_number)
 WHERE p.part_number IN (SELECT part_number FROM cover) AND p.price > 150
 """

@@ -1,7 +1,7 @@
 
 from pyspark.sql import functions as F
 
-from stockline.operators.catalog import bulk_fits, bulk_parts, fitment_lists, is_prime_whole, search_parts
+from stockline.operators.catalog import bulk_fits, bulk_parts, fitment_lists, full_coverage_popularity, is_prime_whole, search_parts
 from stockline.operators.crawl import navigation_links, page_listings, parse_catalog_url
 from stockline.operators.fitment import fitment_rows
 from stockline.schema import BULK_UPLOAD, CATALOG_PAGES, FITMENT_SHEET
@@ -87,3 +87,10 @@ def test_url_parse(spark):
     df = spark.createDataFrame([("https://c.example/en/catalog/grand+vista,20x1,lark,3.5l+v6",)], "url string")
     r = df.select(*parse_catalog_url(F.col("url"))).first()
     assert (r.make, r.year, r.model, r.engine, r.engine_id) == ("grand vista", None, "lark", "3.5l v6", None)
+
+
+def test_popularity_at_minus_one_months(spark):
+    rows = [(i, f"P{i}", "d", 200.0, "2000-2024", "Arvane", "Kestrel, Sable", months) for i, months in enumerate([-1, 0, 3, None])]
+    parts = bulk_parts(_bulk(spark, rows))
+    found = {r.part_number: r.popularity for r in full_coverage_popularity(parts, bulk_fits(parts)).collect()}
+    assert found == {"P0": None, "P1": 2.0, "P2": 0.5, "P3": None}
