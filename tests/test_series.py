@@ -63,3 +63,9 @@ def test_matrix_profile_matches_brute_force(spark):
     for s, r in zip(series, out):
         got = [r.seasonality_strength, r.consistency, r.anomaly_score, r.recurrence_score]
         assert np.allclose(got, brute_force_scores(s), rtol=1e-9, atol=1e-9), (list(s), got, brute_force_scores(s))
+
+
+def test_matrix_profile_is_computed_on_batches(spark):
+    """As column expressions its sums make a method that the JVM only interprets."""
+    plan = matrix_profile_scores(_frame(spark, [range(20)]), COLS, COLS)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
