@@ -3,9 +3,10 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from stockline.functions.stats import exact_quantiles, fit_yeo_johnson
+from stockline.functions.stats import _power_sums, exact_quantiles, fit_yeo_johnson
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -35,3 +36,17 @@ def test_every_group_has_a_fit(spark):
     assert set(got) == {1, 2, 3}
     assert got[1].std_transformed == pytest.approx(0, abs=1e-9) == got[2].std_transformed and got[3].std_transformed > 0
     assert -5 <= got[1]["lambda"] <= 5 and 0 < got[3]["lambda"] < 1
+
+
+def test_tasks_add_up_their_rows_for_each_power():
+    """A task hands on one row per group and power, however many rows and batches it reads."""
+    rng = np.random.default_rng(5)
+    ids, x = rng.integers(0, 3, 5000), rng.normal(size=5000)
+    low = np.array([x[ids == g].min() for g in range(3)])[ids]
+    batch = pa.RecordBatch.from_arrays([pa.array(v) for v in (ids, x, low, np.full(5000, 1.0))], names=["_id", "_x", "_low", "_center"])
+    found = pa.Table.from_batches(_power_sums(0.5, 2)([batch.slice(0, 1200), batch.slice(1200)])).to_pylist()
+    assert sorted((r["_id"], r["_k"]) for r in found) == [(g, k) for g in range(3) for k in range(-2, 3)]
+    for r in found:
+        if r["_k"] == 0:  # power 1 changes nothing
+            away = (x - low)[ids == r["_id"]]
+            assert (r["_d"], r["_dd"]) == pytest.approx((away.sum(), (away ** 2).sum()))
