@@ -85,7 +85,9 @@ def append_items(items: DataFrame, store_dir: str) -> None:
     touched = new.select("make", "year").distinct()
     held = _visible(_entries(spark, store_dir)).alias("e").join(
         touched.alias("t"), F.expr("e.make <=> t.make and e.year <=> t.year"), "left_semi").collect()
-    build, written = _write(null_safe_anti_join(new, _read(spark, store_dir, held), ITEM_COLUMNS), store_dir)
+    # Rebalanced, an append adds one file per make and year (more only where it brings very many items).
+    missing = null_safe_anti_join(new, _read(spark, store_dir, held), ITEM_COLUMNS).hint("rebalance", "make", "year")
+    build, written = _write(missing, store_dir)
     _make_visible(written.select("*", F.lit(build).alias("build"), F.lit(True).alias("appended"), F.expr("cast(array() as array<string>)").alias("replaced")), store_dir)
 
 
@@ -127,8 +129,11 @@ def file_report(spark: SparkSession, store_dir: str) -> DataFrame:
     return now.join(written, ["make", "year"]).select("make", "year", "items", "files_written", "files_left")
 
 
-def ingest_and_merge(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str, merge_every: int = 5) -> DataFrame:
-    """Append the crawl files not yet processed, one by one, merging after every `merge_every` of them and at the end.
+def ingest_and_merge(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str, merge_every: int = 5,
+                     files_per_append: int = 1) -> DataFrame:
+    """Append the crawl files not yet processed, merging after every `merge_every` appends and at the end.
+
+    An append takes up to `files_per_append` of the files that wait.
 
     A restart goes on after the last append. Returns the stored items.
     """
@@ -138,7 +143,7 @@ def ingest_and_merge(spark: SparkSession, landing_dir: str, store_dir: str, chec
         if (epoch_id + 1) % merge_every == 0:
             merge_small_files(spark, store_dir)
 
-    stream = spark.readStream.schema(CATALOG_ITEMS).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    stream = spark.readStream.schema(CATALOG_ITEMS).option("maxFilesPerTrigger", files_per_append).parquet(landing_dir)
     query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -92,3 +92,11 @@ def test_crawl_with_merges_equals_the_whole_table(spark, data_dir, scratch):
     got = sorted(map(str, ingest_and_merge(*args, merge_every=2).collect()))
     assert got == sorted(map(str, clean_items(items).distinct().select(ITEM_COLUMNS).collect()))
     assert {left for _, _, left in files(spark, f"{scratch}/store").values()} == {1}
+
+
+def test_waiting_crawl_files_share_an_append(spark, scratch):
+    for k in range(6):
+        crawled(spark, range(5 * k, 5 * k + 8)).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    ingest_and_merge(spark, f"{scratch}/landing", f"{scratch}/store", f"{scratch}/checkpoint", files_per_append=3)
+    report = file_report(spark, f"{scratch}/store").collect()
+    assert [(r["items"], r.files_written, r.files_left) for r in report] == [(33, 2, 1)]
