@@ -5,8 +5,9 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from stockline.functions.stats import _power_sums, exact_quantiles, fit_yeo_johnson
+from stockline.functions.stats import _power_sums, exact_quantiles, fit_powers, fit_yeo_johnson
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -50,3 +51,13 @@ def test_tasks_add_up_their_rows_for_each_power():
         if r["_k"] == 0:  # power 1 changes nothing
             away = (x - low)[ids == r["_id"]]
             assert (r["_d"], r["_dd"]) == pytest.approx((away.sum(), (away ** 2).sum()))
+
+
+def test_power_of_counted_values(spark):
+    """A value with its number of occurrences counts as much as its repeats."""
+    rng = np.random.default_rng(4)
+    values = np.repeat(np.round(rng.lognormal(size=60), 1), rng.integers(1, 9, 60)).tolist()
+    rows = spark.createDataFrame([("g", v, 1) for v in values], "g string, _x double, _c bigint")
+    counted = rows.groupBy("g", "_x").agg(F.sum("_c").alias("_c"))
+    found = [fit_powers(x, ["g"]).first()["lambda"] for x in (rows, counted)]
+    assert counted.count() < len(values) and found[0] == pytest.approx(found[1], abs=1e-9)
